@@ -1,0 +1,32 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only when it has at most ``limit`` rows.
+
+    The count runs on the small side alone. Above the limit the side is returned unmarked and
+    the optimizer plans a shuffle join instead, so a lookup that grows never exhausts memory.
+    """
+    n = small.limit(limit + 1).count()
+    return F.broadcast(small) if n <= limit else small
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup when its size allows."""
+    return big.join(bounded_broadcast(small, limit), on=on, how=how)
