@@ -136,3 +136,175 @@ def audio_match_job(spark: SparkSession, folder: str) -> DataFrame:
         "title", "artist_main", "audio_match_type", "audio_match_score", "catalog_id",
         "valence", "energy", "danceability", "tempo",
     )
+
+
+def _stats_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.plans.music import clean_stats_ordered
+
+    return clean_stats_ordered(with_file_order(_stats(spark, folder)))
+
+
+def _matches(spark: SparkSession, folder: str) -> DataFrame:
+    charts, catalog = _match_inputs(spark, folder)
+    return match_tiers(charts, catalog)
+
+
+def join_listening_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned chart row with the listening statistics of its normalised title and main
+    artist (first listening row per key in file order)."""
+    from quarry.plans.charts import join_listening, listening_by_key
+
+    charts = clean_charts(_charts(spark, folder))
+    listening = listening_by_key(_stats_ordered(spark, folder))
+    out = join_listening(charts, listening, ["lastfm_play_count", "lastfm_listeners", "tags"])
+    return out.select(
+        "chart_name", "chart_date", "rank", "title", "artist_main", "lastfm_play_count",
+        "lastfm_listeners", "tags",
+    )
+
+
+def join_track_audio_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned listening rows with their audio match, keeping the listening duration."""
+    from quarry.plans.charts import join_track_audio
+
+    out = join_track_audio(clean_stats(_stats(spark, folder)), _matches(spark, folder))
+    return out.select(
+        "title", "artist", "duration_ms", "audio_match_type", "audio_match_score", "catalog_id",
+        "valence", "energy", "danceability", "tempo",
+    )
+
+
+def build_wide_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide chart export: written as CSV with a header (replacing any earlier export in
+    the run folder) and read back with its schema."""
+    from quarry.plans.charts import listening_by_key, wide_export
+    from quarry.session import new_run_dir
+    from quarry.sources.files import read_csv, write_csv
+
+    featured = chart_features(clean_charts(_charts(spark, folder)))
+    listening = listening_by_key(listening_features(_stats_ordered(spark, folder)))
+    out = wide_export(featured, listening, _matches(spark, folder))
+    path = f"{new_run_dir(spark, 'wide-export')}/music_wide.csv"
+    write_csv(out, path)
+    return read_csv(spark, path, out.schema)
+
+
+def match_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart rows by audio match outcome with shares of all rows, plus the matched total."""
+    charts = clean_charts(_charts(spark, folder))
+    matches = _matches(spark, folder).select(
+        F.col("title").alias("_t"), F.col("artist_main").alias("_a"), "audio_match_type"
+    )
+    cond = charts["title"].eqNullSafe(matches["_t"]) & charts["artist_main"].eqNullSafe(matches["_a"])
+    typed = charts.join(matches, cond, "left")
+    kinds = ["exact", "fuzzy_artist", "fuzzy", "no_match"]
+    one = typed.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(F.col("audio_match_type") == k).alias(k) for k in kinds],
+    )
+    rows = [F.struct(F.lit(k).alias("match_type"), F.col(k).alias("rows")) for k in kinds]
+    rows.append(
+        F.struct(
+            F.lit("matched").alias("match_type"),
+            (F.col("exact") + F.col("fuzzy_artist") + F.col("fuzzy")).alias("rows"),
+        )
+    )
+    stacked = one.select("_all", F.explode(F.array(*rows)).alias("r"))
+    return stacked.select(
+        "r.match_type",
+        F.col("r.rows").cast("bigint").alias("rows"),
+        F.try_divide(F.col("r.rows") * 100.0, F.col("_all")).alias("pct"),
+    )
+
+
+def load_artists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """artists: one row per distinct main artist of the cleaned charts; rows replaced."""
+    from quarry.jobs.warehouse import _warehouse
+    from quarry.operators.warehouse import CONTRACTS
+    from quarry.plans.charts import build_artists
+
+    wh = _warehouse(spark, "artists")
+    return wh.replace(CONTRACTS["artists"], build_artists(clean_charts(_charts(spark, folder))))
+
+
+def load_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """tracks: cleaned listening rows with features and audio match, first per title and
+    artist; rows breaking the contract quarantined; rows replaced."""
+    from quarry.jobs.warehouse import _warehouse
+    from quarry.operators.warehouse import CONTRACTS
+    from quarry.plans.charts import build_tracks, join_track_audio
+
+    stats = listening_features(_stats_ordered(spark, folder))
+    load = build_tracks(join_track_audio(stats, _matches(spark, folder)))
+    wh = _warehouse(spark, "tracks")
+    return wh.replace(CONTRACTS["tracks"], load.rows)
+
+
+def load_chart_entries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """chart_entries: featured chart rows, unique keys checked first, repeats quarantined."""
+    from quarry.jobs.warehouse import _warehouse
+    from quarry.operators.warehouse import CONTRACTS
+    from quarry.plans.charts import build_chart_entries
+
+    load = build_chart_entries(chart_features(clean_charts(_charts(spark, folder))))
+    wh = _warehouse(spark, "chart-entries")
+    stored = wh.replace(CONTRACTS["chart_entries"], load.rows)
+    return stored.select(
+        "entry_id", "chart_name", "title", "artist_name", "chart_date", "rank", "peak_position",
+        "weeks_on_chart", "last_week_rank", "is_new", "chart_velocity", "longevity_score",
+        "peak_ratio", "decade",
+    )
+
+
+def load_track_tags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """track_tags: one row per track and tag from the listening tag lists; rows replaced."""
+    from quarry.jobs.warehouse import _warehouse
+    from quarry.operators.warehouse import CONTRACTS
+    from quarry.plans.charts import build_track_tags
+
+    wh = _warehouse(spark, "track-tags")
+    return wh.replace(CONTRACTS["track_tags"], build_track_tags(clean_stats(_stats(spark, folder))))
+
+
+def top_tags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each track's five heaviest tags joined by commas."""
+    from quarry.operators.reshape import top_tags
+
+    return top_tags(read_table(spark, folder, "track_tag_counts"), ["title", "artist"])
+
+
+TOP_TAGS_SQL = """
+SELECT title, artist, string_agg(tag, ',' ORDER BY r) AS top_tags FROM (
+  SELECT title, artist, tag,
+    row_number() OVER (PARTITION BY title, artist ORDER BY tag_count DESC, tag) AS r
+  FROM track_tag_counts)
+WHERE r <= 5 GROUP BY title, artist
+"""
+
+
+def tag_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags ranked by distinct charting tracks carrying them (case ignored), with chart rows."""
+    from quarry.plans.charts import build_track_tags, tag_popularity
+
+    tags = build_track_tags(clean_stats(_stats(spark, folder)))
+    return tag_popularity(tags, clean_charts(_charts(spark, folder)))
+
+
+def chart_week_coverage_job(
+    spark: SparkSession, folder: str, start: str = "2015-01-01", end: str = "2025-01-01"
+) -> DataFrame:
+    """Per chart and Saturday of the span: fetched or missing, with entry counts."""
+    from quarry.sources.calendar import week_coverage
+
+    return week_coverage(_charts(spark, folder), start, end)
+
+
+CHART_WEEK_COVERAGE_SQL = """
+WITH weeks AS (
+  SELECT n.chart_name, w.d::DATE AS chart_date
+  FROM (SELECT DISTINCT chart_name FROM chart_rows) n,
+       (SELECT unnest(generate_series(DATE '2015-01-03', DATE '2025-01-01', INTERVAL 7 DAY)) AS d) w),
+counts AS (SELECT chart_name, chart_date AS t, count(*) AS entries FROM chart_rows GROUP BY ALL)
+SELECT w.chart_name, w.chart_date, c.entries IS NOT NULL AS fetched, coalesce(c.entries, 0) AS entries
+FROM weeks w LEFT JOIN counts c ON c.chart_name = w.chart_name AND c.t = strftime(w.chart_date, '%Y-%m-%d')
+"""

@@ -122,3 +122,17 @@ def listening_features(stats: DataFrame) -> DataFrame:
             "popularity_score": round_half_even(score, 2),
         }
     )
+
+
+def first_in_file_order(df: DataFrame, order: str = "_file_order") -> DataFrame:
+    """Drop exact repeats of the data columns, keeping each row's first position in the file."""
+    data = [c for c in df.columns if c != order]
+    return df.groupBy(*data).agg(F.min(order).alias(order))
+
+
+def clean_stats_ordered(raw_with_order: DataFrame) -> DataFrame:
+    """``clean_stats`` that keeps each surviving row's first file position in ``_file_order``."""
+    out = first_in_file_order(raw_with_order).withColumns(
+        {"title": strip_ws("title"), "artist": strip_ws("artist")}
+    )
+    return out.dropna(how="all", subset=["lastfm_play_count", "lastfm_listeners"])
