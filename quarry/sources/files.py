@@ -34,7 +34,10 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read CSV files with a header and an explicit schema (no inference)."""
     opts = dict(_CSV_OPTIONS)
+    # A quoted "" is empty text and an unquoted empty field NULL; a NUL sentinel as the
+    # NULL marker keeps the reader from folding the two together.
     opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     return spark.read.schema(schema).options(**opts).option("sep", sep).option("mode", "FAILFAST").csv(path)
 
 
@@ -87,7 +90,8 @@ ROUTES: tuple[tuple[tuple[str, ...], tuple[str, ...]], ...] = (
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every file under ``folder`` (recursively) with its size and the name of the landed
     entry it belongs to: the file itself, or the folder of part files directly under
-    ``folder`` that holds it. Contents are not read."""
+    ``folder`` that holds it. Contents are not read; zero-length files are not listed
+    (they hold nothing to load; ``audit_files`` reports them)."""
     base = folder.rstrip("/").split("/")[-1]
     return (
         spark.read.format("binaryFile")
@@ -117,34 +121,50 @@ def route_files(files: DataFrame, routes=ROUTES, name: str = "file_name") -> Dat
     return files.select(name, F.explode(targets).alias("target_table")).distinct()
 
 
+def _entry_sizes(spark: SparkSession, folder: str, names: Sequence[str]) -> list[tuple[str, bool, int | None]]:
+    """(name, exists, bytes) per expected entry, from the file system's metadata (file
+    sources skip zero-length files, which an audit must see)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            out.append((name, True, int(fs.getContentSummary(path).getLength())))
+        else:
+            out.append((name, False, None))
+    return out
+
+
 def audit_files(spark: SparkSession, folder: str, expected: Sequence[str]) -> DataFrame:
     """Check every expected landed entry under ``folder``: exists, bytes, data rows (lines
-    after each part's header) and ok (exists, non-empty, at least one data row). Missing
+    after each part file's header) and ok (exists, non-empty, at least one data row). Missing
     entries are listed with exists false and NULL counts.
 
-    Sizes come from the file listing and line counts from one distributed aggregate over the
-    files' text, grouped by entry.
+    Sizes come from file-system metadata for the expected entries; line counts from one
+    distributed aggregate over the files' text, per file and then per entry.
     """
     base = folder.rstrip("/").split("/")[-1]
     entry = F.regexp_extract(F.col("_metadata.file_path"), "/" + re.escape(base) + "/([^/]+)", 1)
-    listed = list_files(spark, folder).groupBy("file_name").agg(
-        F.sum("length").alias("bytes"), F.count_if(F.col("length") > 0).alias("_parts")
-    )
-    lines = (
+    per_file = (
         spark.read.option("recursiveFileLookup", "true").text(folder)
-        .select(entry.alias("file_name"), "value")
-        .groupBy("file_name")
+        .select(entry.alias("file_name"), F.col("_metadata.file_path").alias("_file"), "value")
+        .groupBy("file_name", "_file")
         .agg(F.count_if(F.length("value") > 0).alias("_lines"))
     )
-    wanted = spark.createDataFrame([(f,) for f in expected], "file_name string")
-    joined = wanted.join(listed, "file_name", "left").join(lines, "file_name", "left")
-    exists = F.col("bytes").isNotNull()
-    body = F.coalesce(F.col("_lines"), F.lit(0)) - F.coalesce(F.col("_parts"), F.lit(0))
-    data_rows = F.when(exists, F.greatest(body, F.lit(0)))
+    lines = per_file.groupBy("file_name").agg(
+        (F.sum("_lines") - F.count_if(F.col("_lines") > 0)).alias("_body")
+    )
+    sizes = spark.createDataFrame(
+        _entry_sizes(spark, folder, expected), "file_name string, exists boolean, bytes bigint"
+    )
+    joined = sizes.join(lines, "file_name", "left")
+    data_rows = F.when(F.col("exists"), F.coalesce(F.col("_body"), F.lit(0)))
     return joined.select(
         "file_name",
-        exists.alias("exists"),
-        F.col("bytes").cast("bigint").alias("bytes"),
+        "exists",
+        "bytes",
         data_rows.cast("bigint").alias("data_rows"),
-        (exists & (F.col("bytes") > 0) & (F.coalesce(data_rows, F.lit(0)) > 0)).alias("ok"),
+        (F.col("exists") & (F.col("bytes") > 0) & (F.coalesce(data_rows, F.lit(0)) > 0)).alias("ok"),
     )

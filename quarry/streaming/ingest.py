@@ -79,4 +79,7 @@ def run_chart_ingest(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table).select(*COLUMNS)
+    stored = _stored(spark, table)
+    if stored is None:
+        return spark.createDataFrame([], first_per_key(spark.createDataFrame([], CHART_SCHEMA)).schema)
+    return stored.select(*COLUMNS)

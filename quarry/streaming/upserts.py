@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import parse_day
 from quarry.operators.timeseries import RESTATEMENT_ORDER, latest_per_key
@@ -71,7 +72,11 @@ def upsert_reports(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFram
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current table: latest row per place and day over the change log."""
-    log = spark.read.parquet(f"{table}/log")
+    try:
+        log = spark.read.parquet(f"{table}/log")
+    except AnalysisException:
+        empty = spark.createDataFrame([], CASE_SCHEMA)
+        return merge_latest(_prepare(empty)[0])
     return merge_latest(log.withColumns({"admin2": F.lit(None).cast("string"), "report_date": F.lit(None).cast("string")}))
 
 
