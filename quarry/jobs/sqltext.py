@@ -28,7 +28,9 @@ def current_reports_sql() -> str:
       SELECT *, row_number() OVER (
         PARTITION BY uid, date
         ORDER BY last_update DESC NULLS LAST, confirmed DESC NULLS LAST,
-                 deaths DESC NULLS LAST, recovered DESC NULLS LAST) AS _rn
+                 deaths DESC NULLS LAST, recovered DESC NULLS LAST, active DESC NULLS LAST,
+                 population DESC NULLS LAST, country DESC NULLS LAST, iso_code DESC NULLS LAST,
+                 province DESC NULLS LAST, admin2 DESC NULLS LAST, report_date DESC NULLS LAST) AS _rn
       FROM (SELECT *, {day_sql('report_date')} AS date FROM case_reports)
       WHERE uid IS NOT NULL AND date IS NOT NULL)
     WHERE _rn = 1"""

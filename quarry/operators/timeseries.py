@@ -18,6 +18,8 @@ from quarry.functions.numbers import percent, ratio
 
 # Order that picks a place-day's current row: latest publication, then the larger counts.
 RESTATEMENT_ORDER = ("last_update", "confirmed", "deaths", "recovered")
+# Further tie-breaks, so the pick never depends on arrival order or partitioning.
+TIE_BREAKS = ("active", "population", "country", "iso_code", "province", "admin2", "report_date")
 
 
 def latest_per_key(
@@ -48,14 +50,15 @@ def current_reports(
     """Current case rows: one per place and parsed day, the latest restatement winning.
 
     Rows whose place or parsed date is NULL are left out. Ties on publication time go to the
-    larger confirmed, then deaths, then recovered count. The input is hash-partitioned by place
+    larger confirmed, then deaths, then recovered count, then the further ``TIE_BREAKS``
+    (greater first, NULL lowest). The input is hash-partitioned by place
     once, which also serves the per-place windows that usually follow, so the whole chain
     shuffles the reports a single time.
     """
     dated = reports.withColumn(date_col, parse_day(date_text)).filter(
         F.col(place).isNotNull() & F.col(date_col).isNotNull()
     )
-    order = [c for c in RESTATEMENT_ORDER if c in dated.columns]
+    order = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in dated.columns]
     return latest_per_key(dated.repartition(place), [place, date_col], order)
 
 

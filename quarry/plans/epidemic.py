@@ -19,7 +19,7 @@ from quarry.functions.text import strip_ws
 from quarry.operators.cleaning import keep_first
 from quarry.operators.codes import attach_country_code
 from quarry.operators.joins import bounded_broadcast
-from quarry.operators.timeseries import RESTATEMENT_ORDER, doubling_time, latest_per_key
+from quarry.operators.timeseries import RESTATEMENT_ORDER, TIE_BREAKS, doubling_time, latest_per_key
 from quarry.operators.warehouse import CONTRACTS, project, split_by_contract, unique_ids
 from quarry.session import with_file_order
 
@@ -96,7 +96,7 @@ def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) ->
     """
     ok, bad = _dated_and_coded(reports, aliases, "report_date")
     placed = ok.filter(F.col("uid").isNotNull())
-    order = [c for c in RESTATEMENT_ORDER if c in placed.columns]
+    order = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in placed.columns]
     current = latest_per_key(placed, ["uid", "date"], order).unionByName(
         ok.filter(F.col("uid").isNull())
     )

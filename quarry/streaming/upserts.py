@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import parse_day
-from quarry.operators.timeseries import RESTATEMENT_ORDER, latest_per_key
+from quarry.operators.timeseries import RESTATEMENT_ORDER, TIE_BREAKS, latest_per_key
 
 CASE_SCHEMA = T.StructType(
     [
@@ -50,24 +50,25 @@ def _prepare(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated.filter(~missing), dated.filter(missing)
 
 
+_LOG_COLUMNS = [*CURRENT_COLUMNS, "admin2", "report_date"]
+_ORDER = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in _LOG_COLUMNS]
+
+
 def merge_latest(rows: DataFrame) -> DataFrame:
-    """Latest publication per place and day (ties: larger confirmed, deaths, recovered)."""
-    current = latest_per_key(rows.select(*CURRENT_COLUMNS, "admin2", "report_date"), _KEYS, list(RESTATEMENT_ORDER))
-    return current.select(*CURRENT_COLUMNS)
+    """Latest publication per place and day (ties: larger confirmed, deaths, recovered, then
+    the further tie-breaks), keeping the columns the tie-breaks need."""
+    return latest_per_key(rows.select(*_LOG_COLUMNS), _KEYS, _ORDER).select(*_LOG_COLUMNS)
 
 
 def upsert_reports(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw reports into a stored current table: (new current table,
-    quarantined rows). Equal to merging the rows in any order and batch split."""
+    """Merge a batch of raw reports into stored rows (as kept in the change log): returns
+    (current table, quarantined rows). Equal to merging the rows in any order and batch
+    split, since the latest row per key wins whatever order rows arrive in."""
     good, bad = _prepare(batch)
-    merged = good.select(*CURRENT_COLUMNS, "admin2", "report_date")
+    merged = good.select(*_LOG_COLUMNS)
     if stored is not None:
-        merged = merged.unionByName(
-            stored.select(*CURRENT_COLUMNS).withColumns(
-                {"admin2": F.lit(None).cast("string"), "report_date": F.lit(None).cast("string")}
-            )
-        )
-    return merge_latest(merged), bad
+        merged = merged.unionByName(stored.select(*_LOG_COLUMNS))
+    return merge_latest(merged).select(*CURRENT_COLUMNS), bad
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -75,9 +76,8 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     try:
         log = spark.read.parquet(f"{table}/log")
     except AnalysisException:
-        empty = spark.createDataFrame([], CASE_SCHEMA)
-        return merge_latest(_prepare(empty)[0])
-    return merge_latest(log.withColumns({"admin2": F.lit(None).cast("string"), "report_date": F.lit(None).cast("string")}))
+        log = _prepare(spark.createDataFrame([], CASE_SCHEMA))[0]
+    return merge_latest(log).select(*CURRENT_COLUMNS)
 
 
 def run_case_upserts(
