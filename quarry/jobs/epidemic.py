@@ -165,12 +165,15 @@ def forward_fill_report_dates_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def country_daily_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    """National daily series: current sub-national counts summed per country code and day."""
+    """National daily series: current sub-national counts summed per country code and day.
+
+    Current rows are unique per place and day, so counting rows counts distinct places.
+    """
     cur = current_reports(read_table(spark, folder, "case_reports"))
     coded = attach_country_code(cur, read_table(spark, folder, "place_aliases"))
     coded = coded.filter(F.col("country_code").isNotNull())
     return coded.groupBy(F.col("country_code").alias("iso_code"), "date").agg(
-        F.countDistinct("uid").alias("places"),
+        F.count("uid").alias("places"),
         F.sum("confirmed").alias("confirmed"),
         F.sum("deaths").alias("deaths"),
         F.sum("recovered").alias("recovered"),

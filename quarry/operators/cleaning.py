@@ -81,12 +81,30 @@ def fill_categorical(df: DataFrame, columns: Sequence[str], strategy: str = "unk
         return df.fillna("Unknown", subset=list(columns))
     if strategy != "mode":
         raise ValueError(f"unknown categorical fill strategy: {strategy}")
-    modes = df.agg(*[F.mode(c, deterministic=True).alias(c) for c in columns]).first()
+    modes = most_frequent(df, columns)
     return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(modes[c] if modes[c] is not None else "Unknown")) for c in columns}
+        {c: F.coalesce(F.col(c), F.lit(modes.get(c) if modes.get(c) is not None else "Unknown")) for c in columns}
     )
 
 
+def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
+    """Most frequent non-NULL value of each column (ties: smallest by code point).
+
+    Values of all columns are counted in one shuffled aggregate of (column, value) pairs that
+    combines map-side, so memory follows the number of distinct values per task rather than
+    holding a whole column's distinct values in one buffer. Only one row per column reaches the
+    driver.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in columns])
+        ).alias("p")
+    ).select("p._c", "p._v").filter(F.col("_v").isNotNull())
+    counts = pairs.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy("_c").agg(F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("_v"))).alias("_b"))
+    return {r["_c"]: r["_b"]["_v"] for r in best.collect()}
+
+
 def null_shares(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, float | None]:
     """Share of NULL cells per column, in one aggregate pass."""
     cols = list(columns or df.columns)

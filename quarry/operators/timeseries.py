@@ -53,13 +53,13 @@ def current_reports(
     larger confirmed, then deaths, then recovered count, then the further ``TIE_BREAKS``
     (greater first, NULL lowest). The input is hash-partitioned by place
     once, which also serves the per-place windows that usually follow, so the whole chain
-    shuffles the reports a single time.
+    shuffles the reports a single time; date texts are parsed after that shuffle, in parallel
+    however the input files are laid out.
     """
-    dated = reports.withColumn(date_col, parse_day(date_text)).filter(
-        F.col(place).isNotNull() & F.col(date_col).isNotNull()
-    )
+    placed = reports.filter(F.col(place).isNotNull()).repartition(place)
+    dated = placed.withColumn(date_col, parse_day(date_text)).filter(F.col(date_col).isNotNull())
     order = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in dated.columns]
-    return latest_per_key(dated.repartition(place), [place, date_col], order)
+    return latest_per_key(dated, [place, date_col], order)
 
 
 def place_window(place: str = "uid", date_col: str = "date"):
