@@ -93,8 +93,10 @@ def prepare_audio_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _match_inputs(spark: SparkSession, folder: str):
+    from quarry.session import cut_lineage
+
     charts = clean_charts(_charts(spark, folder))
-    catalog = catalog_keys(read_table(spark, folder, "audio_catalog"))
+    catalog = cut_lineage(catalog_keys(read_table(spark, folder, "audio_catalog")))
     return charts, catalog
 
 
