@@ -290,3 +290,34 @@ def apply_steps(
     for _, step in steps:
         df = df.transform(step)
     return df
+
+
+def rename_aliases(
+    df: DataFrame,
+    aliases: dict[str, Sequence[str]],
+    required: Sequence[str] = (),
+    normalise_headers: bool = False,
+) -> DataFrame:
+    """Map delivered headers to canonical names.
+
+    ``aliases`` maps each canonical name to the headers that may carry it, in preference order;
+    when several are present they are coalesced in that order. With ``normalise_headers``
+    headers are compared lower-cased and stripped. A required canonical column that no header
+    provides raises.
+    """
+    def key(h: str) -> str:
+        return h.strip().lower() if normalise_headers else h
+
+    present = {key(c): c for c in df.columns}
+    used: set[str] = set()
+    cols = []
+    for canonical, names in aliases.items():
+        hits = [present[key(n)] for n in names if key(n) in present]
+        if not hits:
+            if canonical in required:
+                raise ValueError(f"no column provides {canonical}")
+            continue
+        used.update(hits)
+        cols.append(F.coalesce(*[F.col(f"`{h}`") for h in hits]).alias(canonical))
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in used and c not in aliases]
+    return df.select(*cols, *rest)

@@ -279,6 +279,19 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{contract.name}")
         return self.read(contract.name)
 
+    def write(self, contract: Contract, df: DataFrame, if_exists: str = "replace") -> DataFrame:
+        """Load rows: ``replace`` the table's rows, ``append`` only new keys, or ``fail`` when
+        the table already holds rows. Returns the stored table."""
+        if if_exists == "replace":
+            return self.replace(contract, df)
+        if if_exists == "append":
+            return self.append_new(contract, df)
+        if if_exists == "fail":
+            if self.exists(contract.name) and self.read(contract.name).limit(1).count() > 0:
+                raise ValueError(f"table {contract.name} already holds rows")
+            return self.replace(contract, df)
+        raise ValueError(f"unknown if_exists: {if_exists}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 

@@ -168,3 +168,74 @@ def audit_files(spark: SparkSession, folder: str, expected: Sequence[str]) -> Da
         data_rows.cast("bigint").alias("data_rows"),
         (F.col("exists") & (F.col("bytes") > 0) & (F.coalesce(data_rows, F.lit(0)) > 0)).alias("ok"),
     )
+
+
+def read_any(spark: SparkSession, source, schema: T.StructType | None = None, row_tag: str = "row") -> DataFrame:
+    """Read a table from a DataFrame (returned as is), a dict of equal-length columns, or a
+    path whose suffix picks the reader (.csv, .json, .xml, .parquet). Anything else raises."""
+    if isinstance(source, DataFrame):
+        return source
+    if isinstance(source, dict):
+        names = list(source)
+        rows = list(zip(*[source[n] for n in names]))
+        return spark.createDataFrame(rows, schema or names)
+    if isinstance(source, str):
+        low = source.lower().rstrip("/")
+        if low.endswith(".csv"):
+            if schema is None:
+                return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(source)
+            return read_csv(spark, source, schema)
+        if low.endswith(".json"):
+            reader = spark.read.option("multiLine", "true")
+            return (reader.schema(schema) if schema is not None else reader).json(source)
+        if low.endswith(".xml"):
+            return read_xml(spark, source, row_tag, None if schema is None else schema.names)
+        if low.endswith(".parquet"):
+            return spark.read.parquet(source)
+    raise ValueError(f"cannot read a table from {source!r}")
+
+
+def scan_zone(spark: SparkSession, folder: str, row_tag: str = "row") -> dict[str, DataFrame]:
+    """Every CSV, JSON and XML file of a landing zone, one DataFrame per format, each row
+    carrying the file it came from in ``source_file`` (text columns; types are decided later)."""
+    out = {}
+    readers = {
+        "csv": lambda r: r.options(**_CSV_OPTIONS).csv(folder),
+        "json": lambda r: r.option("multiLine", "true").json(folder),
+        "xml": lambda r: r.format("xml").option("rowTag", row_tag).option("excludeAttribute", "true").load(folder),
+    }
+    for fmt, read in readers.items():
+        reader = spark.read.option("pathGlobFilter", f"*.{fmt}").option("recursiveFileLookup", "true")
+        try:
+            df = read(reader)
+        except Exception:
+            continue
+        out[fmt] = df.withColumn("source_file", F.col("_metadata.file_path"))
+    return out
+
+
+def write_json_layout(df: DataFrame, path: str, layout: str = "records") -> None:
+    """Write JSON in one of the layouts: ``records`` (an object per row with every column),
+    ``values`` (an array of values per row), ``index`` (an object keyed by a row number, one
+    per row), or ``split`` / ``table`` (the rows as records plus a one-line schema file
+    ``_schema.json`` beside them)."""
+    if layout == "records":
+        write_json(df, path)
+        return
+    if layout == "values":
+        body = df.select(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns])).alias("value"))
+        body.write.mode("overwrite").text(path)
+        return
+    if layout == "index":
+        numbered = df.withColumn("_index", F.monotonically_increasing_id())
+        body = numbered.select(
+            F.to_json(F.create_map(F.col("_index").cast("string"), F.struct(*df.columns))).alias("value")
+        )
+        body.write.mode("overwrite").text(path)
+        return
+    if layout in ("split", "table"):
+        write_json(df, f"{path}/data")
+        schema = df.sparkSession.createDataFrame([(df.schema.json(),)], "value string")
+        schema.coalesce(1).write.mode("overwrite").text(f"{path}/_schema.json")
+        return
+    raise ValueError(f"unknown JSON layout: {layout}")
