@@ -120,7 +120,7 @@ CONTRACTS: dict[str, Contract] = {
     ]
 }
 
-# Load order: parents before the facts that reference them.
+# Load order: parent tables before the fact tables that point to them.
 LOAD_ORDER = (
     "countries", "covid_cases", "vaccinations", "testing", "artists", "tracks", "chart_entries", "track_tags",
 )

@@ -1,4 +1,4 @@
-"""All-pairs reference scorer for the fuzzy match tiers, in plain Python."""
+"""All-pairs scorer for the fuzzy match tiers, in plain Python, used to check the distributed join."""
 
 import re
 
