@@ -11,7 +11,7 @@ from quarry.operators.codes import attach_country_code
 from quarry.operators.timeseries import (
     current_reports,
     epidemic_features,
-    forward_fill,
+    forward_fill_bucketed,
     interpolate_linear,
     with_outcome_rates,
     with_per_million,
@@ -151,16 +151,12 @@ def interpolate_case_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_fill_report_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fill unparseable report dates by carrying each place's last parsed date forward in
-    publication order."""
+    publication order. Places are split into publication days, so a place with a huge share
+    of all rows still spreads over many tasks."""
     df = read_table(spark, folder, "case_reports").filter(F.col("uid").isNotNull())
     df = df.withColumn("_day", parse_day("report_date"))
-    order = [
-        F.col("last_update").asc(),
-        F.col("confirmed").asc_nulls_first(),
-        F.col("_day").asc_nulls_first(),
-        F.col("report_date").asc_nulls_first(),
-    ]
-    out = forward_fill(df, "_day", ["uid"], order, "filled_date")
+    order = [F.col("last_update"), F.col("confirmed"), F.col("_day"), F.col("report_date")]
+    out = forward_fill_bucketed(df, "_day", ["uid"], order, F.to_date("last_update"), "filled_date")
     return out.select("uid", "last_update", "report_date", "confirmed", "filled_date")
 
 

@@ -192,17 +192,22 @@ def build_wide_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Chart rows by audio match outcome with shares of all rows, plus the matched total."""
+    """Chart rows by audio match outcome with shares of all rows, plus the matched total.
+
+    Chart rows are counted per track before joining the matches, so a much-charted track is a
+    single row in the join.
+    """
     charts = clean_charts(_charts(spark, folder))
+    per_track = charts.groupBy("title", "artist_main").agg(F.count(F.lit(1)).alias("_rows"))
     matches = _matches(spark, folder).select(
         F.col("title").alias("_t"), F.col("artist_main").alias("_a"), "audio_match_type"
     )
-    cond = charts["title"].eqNullSafe(matches["_t"]) & charts["artist_main"].eqNullSafe(matches["_a"])
-    typed = charts.join(matches, cond, "left")
+    cond = per_track["title"].eqNullSafe(matches["_t"]) & per_track["artist_main"].eqNullSafe(matches["_a"])
+    typed = per_track.join(matches, cond, "left")
     kinds = ["exact", "fuzzy_artist", "fuzzy", "no_match"]
     one = typed.agg(
-        F.count(F.lit(1)).alias("_all"),
-        *[F.count_if(F.col("audio_match_type") == k).alias(k) for k in kinds],
+        F.sum("_rows").alias("_all"),
+        *[F.sum(F.when(F.col("audio_match_type") == k, F.col("_rows")).otherwise(0)).alias(k) for k in kinds],
     )
     rows = [F.struct(F.lit(k).alias("match_type"), F.col(k).alias("rows")) for k in kinds]
     rows.append(

@@ -51,12 +51,11 @@ def current_reports(
 
     Rows whose place or parsed date is NULL are left out. Ties on publication time go to the
     larger confirmed, then deaths, then recovered count, then the further ``TIE_BREAKS``
-    (greater first, NULL lowest). The input is hash-partitioned by place
-    once, which also serves the per-place windows that usually follow, so the whole chain
-    shuffles the reports a single time; date texts are parsed after that shuffle, in parallel
-    however the input files are laid out.
+    (greater first, NULL lowest). Restatements are collapsed by a map-side combining
+    aggregate before anything is shuffled, so a place published many times over never lands
+    whole in one task; the per-place windows that follow see at most one row per day.
     """
-    placed = reports.filter(F.col(place).isNotNull()).repartition(place)
+    placed = reports.filter(F.col(place).isNotNull())
     dated = placed.withColumn(date_col, parse_day(date_text)).filter(F.col(date_col).isNotNull())
     order = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in dated.columns]
     return latest_per_key(dated, [place, date_col], order)
@@ -225,3 +224,37 @@ def forward_fill(
         Window.unboundedPreceding, 0
     )
     return df.withColumn(output, F.last(F.col(column), ignorenulls=True).over(w))
+
+
+def forward_fill_bucketed(
+    df: DataFrame,
+    column: str,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    output: str,
+) -> DataFrame:
+    """``forward_fill`` that spreads a partition over ordered buckets (for example the day of
+    the order time), for partitions that may hold a large share of all rows. ``order_by``
+    lists plain columns, each ascending with NULLs first.
+
+    1. Per partition and bucket, the last non-NULL value is found by a combining aggregate.
+    2. Over that small table (one row per bucket), each bucket's carry-in is the last value of
+       the buckets before it.
+    3. Within each (partition, bucket) a running window fills rows; leading gaps take the
+       carry-in. ``bucket`` must not decrease along ``order_by``.
+    """
+    keys = list(partition_by)
+    x = df.withColumns({"_bucket": bucket, "_order": F.struct(*order_by)})
+    sort = [c.asc_nulls_first() for c in order_by]
+    buckets = x.groupBy(*keys, "_bucket").agg(
+        F.max(F.when(F.col(column).isNotNull(), F.struct(F.col("_order"), F.col(column).alias("_v")))).alias("_last")
+    )
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(*keys, "_bucket", F.last(F.col("_last._v"), ignorenulls=True).over(before).alias("_carry"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
+    filled = x.withColumn("_within", F.last(F.col(column), ignorenulls=True).over(within))
+    out = filled.join(carry, [*keys, "_bucket"], "left")
+    return out.withColumn(output, F.coalesce(F.col("_within"), F.col("_carry"))).drop(
+        "_bucket", "_order", "_within", "_carry"
+    )

@@ -70,3 +70,19 @@ def test_current_reports_pick_latest_and_ignore_partitioning(spark):
         results.append([(r.uid, str(r.date), r.confirmed, r.deaths) for r in out])
     assert results[0] == [(1, "2020-03-01", 12, 1), (2, "2020-03-02", None, None)]
     assert results[0] == results[1] == results[2]
+
+
+def test_bucketed_forward_fill_equals_single_window(spark):
+    from quarry.operators.timeseries import forward_fill, forward_fill_bucketed
+
+    # Made-up publications over three days with gaps at the start, inside and across days.
+    rows = [
+        (1, 1, 0, None), (1, 2, 0, 10), (1, 3, 0, None), (1, 4, 1, None), (1, 5, 1, None),
+        (1, 6, 2, 20), (1, 7, 2, None), (2, 1, 0, None), (2, 2, 1, None), (2, 3, 1, 5), (2, 4, 3, None),
+    ]
+    df = spark.createDataFrame(rows, "uid long, t long, day long, v long")
+    order = [F.col("t")]
+    a = forward_fill(df, "v", ["uid"], order, "f").select("uid", "t", "f")
+    b = forward_fill_bucketed(df, "v", ["uid"], order, F.col("day"), "f").select("uid", "t", "f")
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert [r.f for r in b.orderBy("uid", "t").collect()] == [None, 10, 10, 10, 10, 20, 20, None, None, 5, 5]
