@@ -193,3 +193,33 @@ SELECT code AS iso_code, date, count(DISTINCT uid) AS places, sum(confirmed) AS
   sum(deaths) AS deaths, sum(recovered) AS recovered, sum(active) AS active
 FROM coded WHERE code IS NOT NULL GROUP BY code, date
 """
+
+
+def country_weekly_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week growth of national confirmed cases: per country code and week (weeks
+    start on Monday), the confirmed total of the week's last day that has one, and its change
+    from the previous week in percent (NULL for the first week or a previous total of 0)."""
+    daily = country_daily_totals_job(spark, folder)
+    weekly = daily.filter(F.col("confirmed").isNotNull()).groupBy(
+        "iso_code", F.date_trunc("week", F.col("date")).cast("date").alias("week")
+    ).agg(F.max_by("confirmed", "date").alias("confirmed"))
+    w = Window.partitionBy("iso_code").orderBy("week")
+    prev = F.lag("confirmed").over(w)
+    return weekly.withColumns(
+        {
+            "previous": prev,
+            "growth_pct": F.when(prev > 0, (F.col("confirmed") - prev) * 100.0 / prev),
+        }
+    ).select("iso_code", "week", "confirmed", "previous", "growth_pct")
+
+
+COUNTRY_WEEKLY_GROWTH_SQL = f"""
+WITH daily AS ({COUNTRY_DAILY_TOTALS_SQL}),
+weekly AS (
+  SELECT iso_code, date_trunc('week', date)::DATE AS week, arg_max(confirmed, date) AS confirmed
+  FROM daily WHERE confirmed IS NOT NULL GROUP BY ALL)
+SELECT iso_code, week, confirmed, lag(confirmed) OVER w AS previous,
+  CASE WHEN lag(confirmed) OVER w > 0
+    THEN (confirmed - lag(confirmed) OVER w) * 100.0 / lag(confirmed) OVER w END AS growth_pct
+FROM weekly WINDOW w AS (PARTITION BY iso_code ORDER BY week)
+"""

@@ -315,3 +315,18 @@ counts AS (SELECT chart_name, chart_date AS t, count(*) AS entries FROM chart_ro
 SELECT w.chart_name, w.chart_date, c.entries IS NOT NULL AS fetched, coalesce(c.entries, 0) AS entries
 FROM weeks w LEFT JOIN counts c ON c.chart_name = w.chart_name AND c.t = strftime(w.chart_date, '%Y-%m-%d')
 """
+
+
+def artist_chart_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main artist of the cleaned charts: chart weeks (distinct chart and date), entries,
+    best rank, distinct titles, and first and last chart date. Partial sums combine map-side,
+    so an artist present in every chart still spreads over all tasks until the final merge."""
+    charts = clean_charts(_charts(spark, folder))
+    return charts.groupBy("artist_main").agg(
+        F.count_distinct("chart_name", "chart_date").alias("chart_weeks"),
+        F.count(F.lit(1)).alias("entries"),
+        F.min("rank").alias("best_rank"),
+        F.count_distinct("title").alias("tracks"),
+        F.min("chart_date").alias("first_week"),
+        F.max("chart_date").alias("last_week"),
+    )

@@ -43,3 +43,28 @@ PAIRS = [
 def test_job_equals_statement(spark, job, sql, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_weekly_growth_equals_statement(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    assert_same(epidemic.country_weekly_growth_job(spark, folder), duck(folder, epidemic.COUNTRY_WEEKLY_GROWTH_SQL))
+
+
+def test_artist_summary_equals_direct_count(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = music.clean_chart_rows_job(spark, folder).collect()
+    want = {}
+    for r in rows:
+        s = want.setdefault(r.artist_main, {"weeks": set(), "entries": 0, "best": None, "titles": set(), "dates": []})
+        s["weeks"].add((r.chart_name, r.chart_date))
+        s["entries"] += 1
+        s["best"] = r.rank if s["best"] is None else min(s["best"], r.rank)
+        s["titles"].add(r.title)
+        s["dates"].append(r.chart_date)
+    got = {r.artist_main: r for r in music.artist_chart_summary_job(spark, folder).collect()}
+    assert set(got) == set(want)
+    for a, s in want.items():
+        g = got[a]
+        assert (g.chart_weeks, g.entries, g.best_rank, g.tracks) == (len(s["weeks"]), s["entries"], s["best"], len(s["titles"]))
+        assert (g.first_week, g.last_week) == (min(s["dates"]), max(s["dates"]))
