@@ -184,11 +184,14 @@ def interpolate_linear(
     The previous and next known values come from running frames in both directions, so each
     row costs O(1); a frame reaching to the partition's end would be recomputed per row.
     """
-    fwd = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc() for c in order_by])
-    bwd = Window.partitionBy(*partition_by).orderBy(*[F.col(c).desc() for c in order_by])
+    order = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc() for c in order_by])
+    # Rows are numbered once; both passes order by that number, so rows tied on the order
+    # columns still see one consistent sequence.
+    fwd = Window.partitionBy(*partition_by).orderBy(F.col("_pos").asc())
+    bwd = Window.partitionBy(*partition_by).orderBy(F.col("_pos").desc())
     upto_f = fwd.rowsBetween(Window.unboundedPreceding, 0)
     upto_b = bwd.rowsBetween(Window.unboundedPreceding, 0)
-    out = df.withColumn("_pos", F.row_number().over(fwd).cast("double"))
+    out = df.withColumn("_pos", F.row_number().over(order).cast("double"))
     tmp: dict[str, Column] = {}
     for c in columns:
         known_pos = F.when(F.col(c).isNotNull(), F.col("_pos"))
@@ -201,7 +204,7 @@ def interpolate_linear(
     for c in columns:
         pv, pp = F.col(f"_pv_{c}").cast("double"), F.col(f"_pp_{c}")
         nv, np_ = F.col(f"_nv_{c}").cast("double"), F.col(f"_np_{c}")
-        between = pv + (nv - pv) * (F.col("_pos") - pp) / (np_ - pp)
+        between = pv + (nv - pv) * F.try_divide(F.col("_pos") - pp, np_ - pp)
         filled[c] = (
             F.when(F.col(c).isNotNull(), F.col(c).cast("double"))
             .when(pv.isNotNull() & nv.isNotNull(), between)

@@ -86,3 +86,11 @@ def test_bucketed_forward_fill_equals_single_window(spark):
     b = forward_fill_bucketed(df, "v", ["uid"], order, F.col("day"), "f").select("uid", "t", "f")
     assert sorted(a.collect()) == sorted(b.collect())
     assert [r.f for r in b.orderBy("uid", "t").collect()] == [None, 10, 10, 10, 10, 20, 20, None, None, 5, 5]
+
+
+def test_interpolation_with_tied_order_values(spark):
+    rows = [(1, 1, 1.0), (1, 2, None), (1, 2, None), (1, 2, 4.0), (1, 3, None), (1, 3, 10.0)]
+    df = spark.createDataFrame(rows, "uid long, t long, v double")
+    out = [r.v for r in interpolate_linear(df, ["v"], ["uid"], ["t"]).collect()]
+    assert len(out) == 6 and all(v is not None for v in out)
+    assert sorted(out)[0] == 1.0 and sorted(out)[-1] == 10.0
