@@ -330,3 +330,19 @@ def artist_chart_summary_job(spark: SparkSession, folder: str) -> DataFrame:
         F.min("chart_date").alias("first_week"),
         F.max("chart_date").alias("last_week"),
     )
+
+
+def fuzzy_match_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fuzzy audio match for review: the chart track, its normalised whole key, the
+    matched catalog key, the tier and the score, lowest scores first when sorted by score."""
+    charts, catalog = _match_inputs(spark, folder)
+    matches = match_tiers(charts, catalog).filter(F.col("audio_match_type").isin("fuzzy_artist", "fuzzy"))
+    keys = catalog.select(F.col("id").alias("catalog_id"), F.col("match_key").alias("catalog_key"))
+    return matches.join(keys, "catalog_id").select(
+        "title",
+        "artist_main",
+        F.concat(normalise("title"), F.lit(" ||| "), normalise("artist_main")).alias("query_key"),
+        "catalog_key",
+        "audio_match_type",
+        "audio_match_score",
+    )
