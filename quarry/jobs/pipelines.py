@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.warehouse import Warehouse
+from quarry.jobs.warehouse import run_warehouse
 from quarry.plans.jobs import run_epidemic, run_music
 from quarry.plans.steps import StepChain, run_report
 from quarry.session import new_run_dir, read_table
@@ -14,7 +14,7 @@ from quarry.session import new_run_dir, read_table
 def epidemic_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole epidemic job from raw reports to the four tables; returns the run report."""
     run = new_run_dir(spark, "epidemic-etl")
-    wh = Warehouse(spark, f"{run}/warehouse", database="epidemic_etl")
+    wh = run_warehouse(run, spark)
     return run_epidemic(
         spark,
         read_table(spark, folder, "places"),
@@ -30,7 +30,7 @@ def epidemic_etl_job(spark: SparkSession, folder: str) -> DataFrame:
 def music_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chart job from raw charts to the export and four tables; returns the report."""
     run = new_run_dir(spark, "music-etl")
-    wh = Warehouse(spark, f"{run}/warehouse", database="music_etl")
+    wh = run_warehouse(run, spark)
     return run_music(
         spark,
         read_table(spark, folder, "chart_rows"),

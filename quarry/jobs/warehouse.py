@@ -4,6 +4,7 @@ table operations around them (keys, lifecycle, layout, parameterised reads)."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,14 @@ from quarry.session import new_run_dir, read_table
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, label), database=f"wh_{label.replace('-', '_')}")
+    """A warehouse in a fresh run folder, registered under a database named after that folder,
+    so every run reads back exactly the tables it wrote."""
+    return run_warehouse(new_run_dir(spark, label), spark)
+
+
+def run_warehouse(run: str, spark: SparkSession) -> Warehouse:
+    name = "wh_" + re.sub(r"[^A-Za-z0-9]+", "_", run.rstrip("/").split("/")[-1])
+    return Warehouse(spark, run, database=name)
 
 
 def _countries(spark: SparkSession, folder: str):
