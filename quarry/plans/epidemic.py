@@ -82,10 +82,6 @@ def _dated_and_coded(df: DataFrame, aliases: DataFrame, date_text: str) -> tuple
     )
 
 
-def _sum_or_null(c: str) -> Column:
-    return F.sum(c)
-
-
 def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) -> Load:
     """National daily case totals from sub-national reports.
 
@@ -101,10 +97,10 @@ def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) ->
         ok.filter(F.col("uid").isNull())
     )
     daily = current.groupBy("country_code", "date").agg(
-        _sum_or_null("confirmed").alias("confirmed_cases"),
-        _sum_or_null("deaths").alias("deaths"),
-        _sum_or_null("recovered").alias("recoveries"),
-        _sum_or_null("active").alias("active_cases"),
+        F.sum("confirmed").alias("confirmed_cases"),
+        F.sum("deaths").alias("deaths"),
+        F.sum("recovered").alias("recoveries"),
+        F.sum("active").alias("active_cases"),
     )
     daily = daily.join(_populations(countries), "country_code", "left")
     w = Window.partitionBy("country_code").orderBy("date")
