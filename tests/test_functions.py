@@ -49,6 +49,7 @@ def test_first_artist_of_list_literals(spark):
     assert got == ["drake", "the weeknd", "guns n roses", "beyonce", None]
 
 
+# Made-up chart credits covering every featuring word and look-alike band names.
 @pytest.mark.parametrize(
     "credit,main,feat",
     [

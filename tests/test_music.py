@@ -6,6 +6,7 @@ from quarry.plans.music import chart_features, clean_charts, clean_stats, listen
 
 
 def test_chart_features_fixture(spark):
+    # Made-up chart rows; only the numbers matter.
     rows = [
         ("2020-01-04", 5, 10, 8, 2, "T1", "A"),
         ("2015-06-13", 1, 3, 20, 1, "T2", "B"),
@@ -47,6 +48,7 @@ def test_clean_charts_drops_incomplete_and_header_rows(spark):
 
 
 def test_listening_features(spark):
+    # Made-up listening counts.
     rows = [
         ("a", "x", 1000000, 100000),
         ("b", "y", 500000000, 5000000),
