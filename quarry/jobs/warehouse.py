@@ -258,3 +258,34 @@ def table_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     wh.replace(CONTRACTS["chart_entries"], build_chart_entries(chart_features(charts)).rows)
     wh.replace(CONTRACTS["track_tags"], build_track_tags(clean_stats(_stats(spark, folder))))
     return wh.inventory([CONTRACTS[n] for n in LOAD_ORDER])
+
+
+_LONG_SERIES_SQL = """
+SELECT uid, province, country, variable, strptime(substr(h, 2), '%Y_%m_%d')::DATE AS date, value
+FROM series_wide UNPIVOT INCLUDE NULLS (value FOR h IN (COLUMNS('^d[0-9]{4}_[0-9]{2}_[0-9]{2}$')))
+"""
+
+UNPIVOT_SERIES_SQL = _LONG_SERIES_SQL
+
+_TAGGED_SERIES_SQL = f"""
+SELECT *, CASE WHEN lower(variable) LIKE '%confirmed%' THEN 'confirmed'
+               WHEN lower(variable) LIKE '%death%' THEN 'deaths'
+               WHEN lower(variable) LIKE '%recover%' THEN 'recovered' END AS metric
+FROM ({_LONG_SERIES_SQL})
+"""
+
+MERGE_METRICS_SQL = f"""
+SELECT uid, date,
+  sum(value) FILTER (WHERE metric = 'confirmed') AS confirmed,
+  sum(value) FILTER (WHERE metric = 'deaths') AS deaths,
+  sum(value) FILTER (WHERE metric = 'recovered') AS recovered
+FROM ({_TAGGED_SERIES_SQL}) WHERE metric IS NOT NULL GROUP BY uid, date
+"""
+
+LOAD_CASES_FROM_WIDE_SQL = f"""
+SELECT uid, max(country) AS country, max(province) AS province, date,
+  sum(value) FILTER (WHERE metric = 'confirmed') AS confirmed,
+  sum(value) FILTER (WHERE metric = 'deaths') AS deaths,
+  sum(value) FILTER (WHERE metric = 'recovered') AS recovered
+FROM ({_TAGGED_SERIES_SQL}) WHERE metric IS NOT NULL GROUP BY uid, date
+"""

@@ -31,6 +31,9 @@ PAIRS = [
     (io.csv_round_trip_job, io.CSV_ROUND_TRIP_SQL),
     (io.json_round_trip_job, io.JSON_ROUND_TRIP_SQL),
     (warehouse.country_code_lookup_job, warehouse.COUNTRY_CODE_LOOKUP_SQL),
+    (warehouse.unpivot_series_job, warehouse.UNPIVOT_SERIES_SQL),
+    (warehouse.merge_metrics_job, warehouse.MERGE_METRICS_SQL),
+    (warehouse.load_cases_from_wide_job, warehouse.LOAD_CASES_FROM_WIDE_SQL),
     (music.clean_track_stats_job, music.CLEAN_TRACK_STATS_SQL),
     (music.distinct_tracks_job, music.DISTINCT_TRACKS_SQL),
     (music.top_tags_job, music.TOP_TAGS_SQL),
