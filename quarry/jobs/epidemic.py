@@ -223,3 +223,51 @@ SELECT iso_code, week, confirmed, lag(confirmed) OVER w AS previous,
     THEN (confirmed - lag(confirmed) OVER w) * 100.0 / lag(confirmed) OVER w END AS growth_pct
 FROM weekly WINDOW w AS (PARTITION BY iso_code ORDER BY week)
 """
+
+
+def _interpolated_sql(col: str) -> str:
+    part = "PARTITION BY uid ORDER BY pos"
+    before = f"OVER ({part} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    after = f"OVER ({part} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    pv = f"last_value({col}::DOUBLE IGNORE NULLS) {before}"
+    pp = f"last_value(CASE WHEN {col} IS NOT NULL THEN pos END IGNORE NULLS) {before}"
+    nv = f"first_value({col}::DOUBLE IGNORE NULLS) {after}"
+    np_ = f"first_value(CASE WHEN {col} IS NOT NULL THEN pos END IGNORE NULLS) {after}"
+    return (
+        f"CASE WHEN {col} IS NOT NULL THEN {col}::DOUBLE "
+        f"WHEN {pv} IS NOT NULL AND {nv} IS NOT NULL "
+        f"THEN {pv} + ({nv} - {pv}) * (pos - {pp}) / ({np_} - {pp}) "
+        f"ELSE coalesce({pv}, {nv}) END AS {col}"
+    )
+
+
+INTERPOLATE_CASE_GAPS_SQL = f"""
+WITH cur AS ({_CUR}),
+num AS (SELECT uid, date, confirmed, deaths, recovered,
+          row_number() OVER (PARTITION BY uid ORDER BY date) AS pos FROM cur)
+SELECT uid, date, {_interpolated_sql('confirmed')}, {_interpolated_sql('deaths')},
+  {_interpolated_sql('recovered')}
+FROM num
+"""
+
+
+def _forward_fill_sql() -> str:
+    from quarry.jobs.sqltext import day_sql
+
+    return f"""
+SELECT uid, last_update, report_date, confirmed,
+  last_value(day IGNORE NULLS) OVER (
+    PARTITION BY uid ORDER BY last_update, confirmed NULLS FIRST, day NULLS FIRST,
+      report_date NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_date
+FROM (SELECT *, {day_sql('report_date')} AS day FROM case_reports WHERE uid IS NOT NULL)
+"""
+
+
+FORWARD_FILL_REPORT_DATES_SQL = _forward_fill_sql()
+
+CURRENT_CASE_TABLE_SQL = f"""
+SELECT uid, date, country, iso_code, province, confirmed, deaths, recovered, active,
+  population, last_update
+FROM ({_CUR})
+"""

@@ -16,6 +16,10 @@ PAIRS = [
     (epidemic.epidemic_features_job, epidemic.EPIDEMIC_FEATURES_SQL),
     (epidemic.daily_new_cases_job, epidemic.DAILY_NEW_CASES_SQL),
     (epidemic.country_daily_totals_job, epidemic.COUNTRY_DAILY_TOTALS_SQL),
+    (epidemic.interpolate_case_gaps_job, epidemic.INTERPOLATE_CASE_GAPS_SQL),
+    (epidemic.forward_fill_report_dates_job, epidemic.FORWARD_FILL_REPORT_DATES_SQL),
+    (io.upsert_case_reports_job, epidemic.CURRENT_CASE_TABLE_SQL),
+    (io.stream_case_upserts_job, epidemic.CURRENT_CASE_TABLE_SQL),
     (cleaning.fill_numeric_job, cleaning.FILL_NUMERIC_MEAN_SQL),
     (cleaning.fill_categorical_job, cleaning.FILL_CATEGORICAL_UNKNOWN_SQL),
     (cleaning.clip_outliers_tukey_job, cleaning.CLIP_OUTLIERS_TUKEY_SQL),
