@@ -222,3 +222,29 @@ def check_contract_quarantine_job(spark: SparkSession, folder: str) -> DataFrame
     checked.filter("accepted").write.parquet(f"{run}/accepted")
     checked.filter(~F.col("accepted")).write.parquet(f"{run}/quarantined")
     return spark.read.parquet(f"{run}/accepted").unionByName(spark.read.parquet(f"{run}/quarantined"))
+
+
+CHECK_CONTRACT_QUARANTINE_SQL = f"""
+WITH checked AS (
+  SELECT title, artist, lastfm_play_count, lastfm_listeners, duration_ms,
+    list_sort(list_filter([
+      CASE WHEN title IS NULL OR {trim_sql('title')} = '' THEN 'title_null' END,
+      CASE WHEN artist IS NULL OR {trim_sql('artist')} = '' THEN 'artist_null' END,
+      CASE WHEN lastfm_listeners > 2147483647 THEN 'listeners_overflow' END,
+      CASE WHEN lastfm_listeners < 0 THEN 'listeners_negative' END,
+      CASE WHEN lastfm_play_count < 0 THEN 'plays_negative' END,
+      CASE WHEN duration_ms > 2147483647 OR duration_ms < -2147483648 THEN 'duration_overflow' END
+    ], lambda x: x IS NOT NULL)) AS failed_rules
+  FROM track_stats)
+SELECT *, len(failed_rules) = 0 AS accepted FROM checked
+"""
+
+_CASE_NULLS = " + ".join(f"({c} IS NULL)::INT" for c in _CASE_COLS + ["last_update"])
+
+PROFILE_DELTA_SQL = f"""
+SELECT 'before' AS stage, count(*) AS rows, 12 AS columns, sum({_CASE_NULLS}) AS null_cells,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM case_reports)) AS duplicate_rows
+FROM case_reports
+UNION ALL
+SELECT 'after', count(*), 12, sum({_CASE_NULLS}), 0 FROM (SELECT DISTINCT * FROM case_reports)
+"""

@@ -32,6 +32,8 @@ PAIRS = [
     (quality.check_uniqueness_job, quality.CHECK_UNIQUENESS_SQL),
     (quality.check_domain_rules_job, quality.CHECK_DOMAIN_RULES_SQL),
     (quality.check_unique_keys_job, quality.CHECK_UNIQUE_KEYS_SQL),
+    (quality.check_contract_quarantine_job, quality.CHECK_CONTRACT_QUARANTINE_SQL),
+    (quality.profile_delta_job, quality.PROFILE_DELTA_SQL),
     (io.csv_round_trip_job, io.CSV_ROUND_TRIP_SQL),
     (io.json_round_trip_job, io.JSON_ROUND_TRIP_SQL),
     (warehouse.country_code_lookup_job, warehouse.COUNTRY_CODE_LOOKUP_SQL),
