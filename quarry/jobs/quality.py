@@ -248,3 +248,53 @@ FROM case_reports
 UNION ALL
 SELECT 'after', count(*), 12, sum({_CASE_NULLS}), 0 FROM (SELECT DISTINCT * FROM case_reports)
 """
+
+
+# Column lists of the profiled tables, as delivered.
+PROFILED_COLUMNS = {
+    "case_reports": _CASE_COLS + ["last_update"],
+    "vaccination_reports": [
+        "country", "iso_code", "region", "date", "total_vaccinations", "people_vaccinated",
+        "people_fully_vaccinated", "daily_vaccinations", "total_vaccinations_per_hundred",
+        "people_vaccinated_per_hundred", "people_fully_vaccinated_per_hundred",
+    ],
+    "testing_reports": [
+        "country", "iso_code", "region", "date", "total_tests", "new_tests",
+        "total_tests_per_thousand", "new_tests_per_thousand", "tests_per_case", "positive_rate",
+    ],
+    "chart_rows": [
+        "chart_name", "chart_date", "rank", "title", "artist", "weeks_on_chart", "peak_position",
+        "last_week_rank", "is_new", "fetched_at",
+    ],
+    "track_stats": [
+        "title", "artist", "lastfm_play_count", "lastfm_listeners", "duration_ms", "tags",
+        "lastfm_artist_mbid", "lastfm_found",
+    ],
+    "audio_catalog": [
+        "id", "name", "artists", "duration_ms", "explicit", "release_date", "popularity",
+        "danceability", "energy", "key", "loudness", "mode", "speechiness", "acousticness",
+        "instrumentalness", "liveness", "valence", "tempo", "time_signature",
+    ],
+    "places": [
+        "country_name", "iso_code", "continent", "population", "gdp_per_capita",
+        "electricity_access_percent", "rural_population_percent",
+    ],
+}
+
+
+def _profile_sql(table: str, cols: list[str]) -> str:
+    nulls = " + ".join(f"({c} IS NULL)::BIGINT" for c in cols)
+    with_nulls = " + ".join(f"(count(*) FILTER (WHERE {c} IS NULL) > 0)::INT" for c in cols)
+    n = len(cols)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows, {n}::INT AS columns, sum({nulls}) AS null_cells,
+  CASE WHEN count(*) > 0 THEN 100.0 * sum({nulls}) / (count(*) * {n}) END AS null_cell_pct,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows,
+  CASE WHEN count(*) > 0 THEN
+    100.0 * (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))) / count(*) END
+    AS duplicate_pct,
+  ({with_nulls})::INT AS columns_with_nulls
+FROM {table}"""
+
+
+QUALITY_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t, c) for t, c in PROFILED_COLUMNS.items())
