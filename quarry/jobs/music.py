@@ -346,3 +346,48 @@ def fuzzy_match_audit_job(spark: SparkSession, folder: str) -> DataFrame:
         "audio_match_type",
         "audio_match_score",
     )
+
+
+def _credit_sql(credit: str) -> tuple[str, str]:
+    from quarry.jobs.sqltext import trim_sql
+
+    c = trim_sql(credit)
+    word = r"\s(?:feat\.?|featuring|ft\.?|with)\s"
+    main = (
+        f"CASE WHEN regexp_matches({c}, '(?i){word}') "
+        f"THEN {trim_sql(f'regexp_extract({c}, $$(?is)^(.*?){word}$$, 1)')} ELSE {c} END"
+    )
+    feat = (
+        f"CASE WHEN regexp_matches({c}, '(?i){word}') "
+        f"THEN nullif({trim_sql(f'regexp_extract({c}, $$(?is)^.*?{word}(.*)$$, 1)')}, '') END"
+    )
+    return main, feat
+
+
+_MAIN_SQL, _FEAT_SQL = _credit_sql("artist")
+
+SPLIT_FEATURING_SQL = f"""
+SELECT artist, {_MAIN_SQL} AS artist_main, {_FEAT_SQL} AS artist_feat
+FROM (SELECT DISTINCT artist FROM chart_rows WHERE artist IS NOT NULL)
+"""
+
+CLEAN_CHART_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT chart_name,
+    CASE WHEN regexp_full_match(chart_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+      THEN try_strptime(chart_date, '%Y-%m-%d')::DATE END AS chart_date,
+    rank, {trim_sql('title')} AS title, artist, {_MAIN_SQL} AS artist_main, {_FEAT_SQL} AS artist_feat,
+    weeks_on_chart, peak_position, last_week_rank, coalesce(is_new, false) AS is_new, fetched_at
+  FROM (SELECT DISTINCT * FROM chart_rows))
+WHERE chart_date IS NOT NULL AND rank IS NOT NULL AND title IS NOT NULL AND artist_main IS NOT NULL
+"""
+
+CHART_FEATURES_SQL = f"""
+SELECT chart_name, chart_date, rank, title, artist_main,
+  rank - nullif(last_week_rank, 0) AS chart_velocity,
+  round_even(CASE WHEN peak_position <> 0 THEN weeks_on_chart::DOUBLE / peak_position END * 10000, 0) / 10000
+    AS longevity_score,
+  round_even(CASE WHEN rank <> 0 THEN peak_position::DOUBLE / rank END * 10000, 0) / 10000 AS peak_ratio,
+  (floor(year(chart_date) / 10) * 10)::INT AS decade
+FROM ({CLEAN_CHART_ROWS_SQL})
+"""

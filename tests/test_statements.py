@@ -42,6 +42,9 @@ PAIRS = [
     (warehouse.merge_metrics_job, warehouse.MERGE_METRICS_SQL),
     (warehouse.load_cases_from_wide_job, warehouse.LOAD_CASES_FROM_WIDE_SQL),
     (music.clean_track_stats_job, music.CLEAN_TRACK_STATS_SQL),
+    (music.split_featuring_job, music.SPLIT_FEATURING_SQL),
+    (music.clean_chart_rows_job, music.CLEAN_CHART_ROWS_SQL),
+    (music.chart_features_job, music.CHART_FEATURES_SQL),
     (music.distinct_tracks_job, music.DISTINCT_TRACKS_SQL),
     (music.top_tags_job, music.TOP_TAGS_SQL),
     (music.chart_week_coverage_job, music.CHART_WEEK_COVERAGE_SQL),
