@@ -391,3 +391,14 @@ SELECT chart_name, chart_date, rank, title, artist_main,
   (floor(year(chart_date) / 10) * 10)::INT AS decade
 FROM ({CLEAN_CHART_ROWS_SQL})
 """
+
+LISTENING_FEATURES_SQL = f"""
+WITH s AS ({CLEAN_TRACK_STATS_SQL}),
+l AS (SELECT *, ln(1 + coalesce(lastfm_play_count, 0)) AS lp, ln(1 + coalesce(lastfm_listeners, 0)) AS ll FROM s),
+m AS (SELECT coalesce(nullif(max(lp), 0), 1) AS mp, coalesce(nullif(max(ll), 0), 1) AS ml FROM l)
+SELECT title, artist, lastfm_play_count, lastfm_listeners,
+  round_even(CASE WHEN lastfm_listeners <> 0 THEN lastfm_play_count::DOUBLE / lastfm_listeners END * 100, 0) / 100
+    AS plays_per_listener,
+  round_even(100 * (0.6 * lp / mp + 0.4 * ll / ml) * 100, 0) / 100 AS popularity_score
+FROM l, m
+"""

@@ -45,6 +45,7 @@ PAIRS = [
     (music.split_featuring_job, music.SPLIT_FEATURING_SQL),
     (music.clean_chart_rows_job, music.CLEAN_CHART_ROWS_SQL),
     (music.chart_features_job, music.CHART_FEATURES_SQL),
+    (music.listening_features_job, music.LISTENING_FEATURES_SQL),
     (music.distinct_tracks_job, music.DISTINCT_TRACKS_SQL),
     (music.top_tags_job, music.TOP_TAGS_SQL),
     (music.chart_week_coverage_job, music.CHART_WEEK_COVERAGE_SQL),
