@@ -298,3 +298,27 @@ FROM {table}"""
 
 
 QUALITY_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t, c) for t, c in PROFILED_COLUMNS.items())
+
+
+# Text columns of the tables searched for dates.
+DATE_CANDIDATES = {
+    "case_reports": ["country", "iso_code", "province", "admin2", "report_date"],
+    "vaccination_reports": ["country", "iso_code", "region", "date"],
+    "testing_reports": ["country", "iso_code", "region", "date"],
+    "chart_rows": ["chart_name", "chart_date", "title", "artist"],
+    "audio_catalog": ["id", "name", "artists", "release_date"],
+}
+
+
+def _date_column_sql(table: str, col: str) -> str:
+    by_name = str(any(w in col.lower() for w in ("date", "dt", "time"))).upper()
+    rate = f"count(*) FILTER (WHERE {day_sql(col)} IS NOT NULL)::DOUBLE / nullif(count({col}), 0)"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, {by_name} AS by_name, "
+        f"{rate} AS parse_rate, {by_name} OR coalesce({rate} >= 0.8, false) AS is_date FROM {table}"
+    )
+
+
+DETECT_DATE_COLUMNS_SQL = " UNION ALL ".join(
+    _date_column_sql(t, c) for t, cols in DATE_CANDIDATES.items() for c in cols
+)

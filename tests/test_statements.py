@@ -35,6 +35,7 @@ PAIRS = [
     (quality.check_contract_quarantine_job, quality.CHECK_CONTRACT_QUARANTINE_SQL),
     (quality.profile_delta_job, quality.PROFILE_DELTA_SQL),
     (quality.quality_profile_job, quality.QUALITY_PROFILE_SQL),
+    (quality.detect_date_columns_job, quality.DETECT_DATE_COLUMNS_SQL),
     (io.csv_round_trip_job, io.CSV_ROUND_TRIP_SQL),
     (io.json_round_trip_job, io.JSON_ROUND_TRIP_SQL),
     (warehouse.country_code_lookup_job, warehouse.COUNTRY_CODE_LOOKUP_SQL),
