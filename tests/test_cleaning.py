@@ -81,3 +81,37 @@ def test_clean_table_runs_every_stage(spark):
     out = clean_table(df, partition_by=["uid"], order_by=["t"]).orderBy("t").collect()
     assert [r.v for r in out] == [1.0, 2.0, 3.0]
     assert [r.s for r in out] == ["Unknown", "a", "Unknown"]
+
+
+def test_approximate_clip_stays_within_admissible_fences(spark):
+    import os
+
+    from quarry.jobs.cleaning import clip_outliers_approx_job
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    raw = spark.read.parquet(f"{folder}/case_reports.parquet")
+    out = clip_outliers_approx_job(spark, folder)
+    for col in ["confirmed", "deaths", "recovered", "active"]:
+        values = sorted(r[0] for r in raw.select(col).dropna().collect())
+        n = len(values)
+        tol = 0.001 * n
+
+        def quantile_range(p):
+            centre = p * (n - 1)
+            lo_rank, hi_rank = max(0, int(centre - tol)), min(n - 1, int(centre + tol) + 1)
+            return float(values[lo_rank]), float(values[hi_rank])
+
+        q1_min, q1_max = quantile_range(0.25)
+        q3_min, q3_max = quantile_range(0.75)
+        lo_min, lo_max = q1_min - 1.5 * (q3_max - q1_min), q1_max - 1.5 * (q3_min - q1_max)
+        hi_min, hi_max = q3_min + 1.5 * (q3_min - q1_max), q3_max + 1.5 * (q3_max - q1_min)
+        pairs = raw.select(col).withColumn("_i", F.monotonically_increasing_id()).join(
+            out.select(F.col(col).alias("_y")).withColumn("_i", F.monotonically_increasing_id()), "_i"
+        )
+        for x, y in ((r[col], r["_y"]) for r in pairs.collect()):
+            if x is None:
+                assert y is None
+                continue
+            low = min(max(x, lo_min), hi_min)
+            high = min(max(x, lo_max), hi_max)
+            assert low - 1e-9 <= y <= high + 1e-9, (col, x, y, low, high)
