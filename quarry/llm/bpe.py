@@ -2,7 +2,8 @@
 
 Two byte symbols that never stand side by side inside any vocabulary token can never be merged
 across, so a word is certainly cut between them. Each fragment is encoded on its own and the ids
-are concatenated. Fragments and words recur, so every task keeps a bounded table of them.
+are concatenated. Words recur, so every task keeps a bounded table of encoded pieces and merges
+the fragments of all unseen ones together in arrays.
 
 The vocabulary is read once on the driver (its size does not depend on the corpus) and sent to
 the tasks with the function. NULL and empty texts have no ids; their decoded text is empty.
@@ -21,94 +22,137 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words remembered by one task; the table starts afresh when it is full.
-REMEMBERED_WORDS = 300_000
+# White-space separated pieces remembered by one task; the table starts afresh when it is full.
+REMEMBERED_PIECES = 500_000
+# Characters of text whose unseen pieces are encoded together.
+TOGETHER_CHARS = 1 << 21
 
 
 def byte_alphabet() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class WordEncoder(dict):
-    """Packed 32-bit ids by word; a word not seen yet is encoded when it is looked up."""
+class Merges:
+    """Rank and result of each mergeable pair of ids, looked up for whole arrays of pairs."""
+
+    def __init__(self, pairs: dict[tuple[int, int], int]):
+        keys = np.array([a << 32 | b for a, b in pairs], np.int64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.rank = np.append(order, len(pairs)).astype(np.int32)
+        self.result = np.append(np.array(list(pairs.values()), np.int32)[order], -1)
+        # Most pairs are told apart from all mergeable ones by a table of hashed bits.
+        self.seen = np.zeros(1 << 22, bool)
+        self.seen[self._slot(self.keys)] = True
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Row of each pair in ``rank`` and ``result``; the last row means not mergeable."""
+        keys = left.astype(np.int64) << 32 | right
+        rows = np.full(len(keys), len(self.keys))
+        maybe = np.flatnonzero(self.seen[self._slot(keys)])
+        at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
+        rows[maybe] = np.where(self.keys[at] == keys[maybe], at, len(self.keys))
+        return rows
+
+
+class Encoder:
+    """Encodes texts with the vocabulary, merges and split pattern of a tokenizer file."""
 
     def __init__(self, spec: dict):
-        super().__init__()
         model = spec["model"]
-        self.vocab, self.suffix = model["vocab"], model["end_of_word_suffix"]
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.ranks = {pair: i for i, pair in enumerate(merges)}
-        self.bytes = byte_alphabet()
-        self.joined = {
-            token[i : i + 2]
-            for token in (t.removesuffix(self.suffix) for t in self.vocab)
-            for i in range(len(token) - 1)
-        }
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        vocab, suffix = model["vocab"], model["end_of_word_suffix"]
+        merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        self.merges = Merges({(vocab[a], vocab[b]): vocab[a + b] for a, b in merges})
+        alphabet = byte_alphabet()
+        self.inner = np.array([vocab[c] for c in alphabet], np.int32)
+        self.final = np.array([vocab[c + suffix] for c in alphabet], np.int32)
+        self.together = np.zeros((256, 256), bool)  # byte pairs found inside some token
+        byte_of = {c: b for b, c in enumerate(alphabet)}
+        for token in vocab:
+            codes = [byte_of[c] for c in token.removesuffix(suffix)]
+            self.together[codes[:-1], codes[1:]] = True
+        self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
-
-    def fragments(self, word: str) -> list[list[str]]:
-        """Symbols of the word, cut wherever no token can span two neighbours."""
-        symbols = [self.bytes[b] for b in word.encode()]
-        out = [[symbols[0]]]
-        for a, b in zip(symbols, symbols[1:]):
-            if a + b in self.joined:
-                out[-1].append(b)
-            else:
-                out.append([b])
-        out[-1][-1] += self.suffix
-        return out
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Join the neighbours of lowest rank until no neighbours can be joined."""
-        rank, none = self.ranks.get, len(self.ranks)
-        while len(symbols) > 1:
-            found = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
-            best = min(found)
-            if best == none:
-                break
-            out, i, last = [], 0, len(symbols) - 1
-            while i <= last:
-                if i < last and found[i] == best:
-                    out.append(symbols[i] + symbols[i + 1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
-        return symbols
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = [self.vocab[t] for part in self.fragments(word) for t in self.merge(part)]
-        self[word] = packed = np.array(ids, np.int32).tobytes()
-        return packed
-
-    def plain(self, text: str) -> bytes:
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.__getitem__, self.words(text)))
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; marker tokens written in the text keep their own ids."""
-        if not text:
-            return b""
-        if not any(s in text for s in self.special):
-            return self.plain(text)
-        return b"".join(
-            np.int32(self.special[part]).tobytes() if part in self.special else self.plain(part)
-            for part in self.special_split.split(text)
-        )
+        self.known: dict[str, bytes] = {}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word: cut at forced boundaries, then merge all fragments at once."""
+        raw = [w.encode() for w in words]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        last = np.cumsum([len(w) for w in raw]) - 1
+        ids = self.inner[data]
+        ids[last] = self.final[data[last]]
+        cut = np.ones(len(data), bool)  # a fragment begins here
+        cut[1:] = ~self.together[data[:-1], data[1:]]
+        cut[last[:-1] + 1] = True
+        fragment = np.cumsum(cut) - 1
+        place = np.arange(len(data))
+        result = np.full(len(data), -1, np.int32)  # ids at the first byte they stand for
+        while len(ids):
+            same = fragment[:-1] == fragment[1:]
+            rows = np.full(len(ids), len(self.merges.keys))
+            inside = np.flatnonzero(same)
+            rows[inside] = self.merges.find(ids[inside], ids[inside + 1])
+            rank = self.merges.rank[rows]
+            begins = np.flatnonzero(np.append(True, ~same))
+            best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.append(begins, len(ids))))
+            over = best == len(self.merges.keys)
+            result[place[over]] = ids[over]
+            take = (rank == best) & ~over
+            row = np.arange(len(ids))
+            take &= (row - np.maximum.accumulate(np.where(take, -1, row))) % 2 == 1  # no overlaps
+            at = np.flatnonzero(take)
+            ids[at] = self.merges.result[rows[at]]
+            keep = ~over
+            keep[at + 1] = False
+            ids, place, fragment = ids[keep], place[keep], fragment[keep]
+        kept = result >= 0
+        ends = np.cumsum(kept)[last]
+        packed = result[kept].tobytes()
+        return [packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends.tolist())]
+
+    def pieces(self, text: str) -> list[str]:
+        """Cut at white space; no word of the split pattern holds any."""
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return regex.findall(r"\S+", text)
+        return text.split()
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces not seen yet and remember them."""
+        split = [
+            self.words(unicodedata.normalize("NFC", p).replace("\u03a3", "\u03c3").lower()) for p in pieces
+        ]
+        distinct = list({w for words in split for w in words})
+        ids = dict(zip(distinct, self.encode_words(distinct))) if distinct else {}
+        for piece, words in zip(pieces, split):
+            self.known[piece] = b"".join([ids[w] for w in words])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit ids of whole texts; marker tokens in a text keep their own ids."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        parts = [
+            self.special_split.split(t) if any(s in t for s in self.special) else [t] for t in texts
+        ]
+        cut = [[[p] if p in self.special else self.pieces(p) for p in part] for part in parts]
+        new = {piece for part in cut for pieces in part for piece in pieces} - self.known.keys()
+        self.learn(new - self.special.keys())
+        self.known |= self.special
+        return [b"".join([b"".join(map(self.known.__getitem__, p)) for p in part]) for part in cut]
 
 
 @lru_cache(maxsize=2)
-def _encoder(spec: str) -> WordEncoder:
-    return WordEncoder(json.loads(spec))
+def _encoder(spec: str) -> Encoder:
+    return Encoder(json.loads(spec))
 
 
 @lru_cache(maxsize=2)
@@ -132,7 +176,14 @@ def encode(text: Column, spec: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
         encoder = _encoder(spec)
-        packed = [encoder.encode(t.as_py()) for t in column]
+        texts, packed, size = [], [], 0
+        for text in column:
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size > TOGETHER_CHARS:
+                packed += encoder.encode(texts)
+                texts, size = [], 0
+        packed += encoder.encode(texts)
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         flat = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
