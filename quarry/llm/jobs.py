@@ -7,9 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe
+from quarry.llm import bpe, quality, toxicity, url_filter
 from quarry.session import read_table
 
+# Verdict, host and path prefix of the site rules.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+# Labelled rows that the target model of the quality selection is counted on.
+TARGET_ROWS = 20_000
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -29,3 +38,46 @@ def token_digests_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every page's URL by the site rules: host, path, the winning rule and its verdict."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the ids is held out from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    # Bounded: at most as many labels as training takes, so the labelled texts are found by a
+    # broadcast of these rows and no text is shuffled.
+    labels = (
+        read_table(spark, folder, "labels")
+        .where(~held_out & F.col("toxic").isin(0, 1))
+        .select("doc_id", F.col("toxic").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(toxicity.TRAINING_ROWS)
+    )
+    model = toxicity.train(docs.join(F.broadcast(labels), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by importance towards texts labelled good, with log weight and draw."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.select_documents(docs, good_texts(spark, folder))
+
+
+def good_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of a bounded sample of the documents labelled good."""
+    good = (
+        read_table(spark, folder, "labels")
+        .where("quality = 1")
+        .select("doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(TARGET_ROWS)
+    )
+    return read_table(spark, folder, "documents").join(F.broadcast(good), "doc_id").select("text")

@@ -1,8 +1,9 @@
 """Vectorised words and word n-grams of Arrow text columns.
 
 A word is a longest run of ASCII letters, ASCII digits and non-ASCII characters, A-Z read as
-a-z. Words become 64-bit hashes straight from the column's UTF-8 bytes, so no Python object is
-made per word. Texts are handled in chunks of about a megabyte to keep the arrays small.
+a-z; on request, runs of other visible ASCII characters count as words too. Words become 64-bit
+hashes straight from the column's UTF-8 bytes, so no Python object is made per word. Texts are
+handled in chunks of about a megabyte to keep the arrays small.
 """
 
 from __future__ import annotations
@@ -14,23 +15,27 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+STEM_BYTES = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
-# Byte -> lower-cased byte, 0 for a separator.
-_FOLD = np.zeros(256, np.uint8)
-for _b in range(256):
-    if chr(_b).isascii() and not chr(_b).isalnum():
-        continue
-    _FOLD[_b] = ord(chr(_b).lower()) if _b < 128 else _b
+_CODES = np.arange(256, dtype=np.uint8)
+_LETTERS = _CODES + 32 * ((_CODES >= ord("A")) & (_CODES <= ord("Z"))).astype(np.uint8)
+# Kind of each byte: 0 separates, 1 belongs to a word, 2 is other visible ASCII.
+_WORDS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
+_ALL_RUNS = np.where((_CODES > 32) & (_CODES < 127) & (_WORDS == 0), 2, _WORDS).astype(np.uint8)
 
 
 class Words(NamedTuple):
-    """Hashed words of consecutive rows: row ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Hashed words of consecutive rows: row ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``stems`` hashes only the first bytes of each word, so inflected forms share it.
+    """
 
     first_row: int
     hashes: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,34 +73,32 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS = {"up": _powers(_BASE, 2 * CHUNK_BYTES), "down": _powers(_BASE_INVERSE, 2 * CHUNK_BYTES)}
 
 
-def _word_hashes(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start offsets of the words in ``data``; words end at the offsets in ``rows``."""
-    text = _FOLD[data]
-    inside = np.zeros(len(text) + 1, bool)
-    np.not_equal(text, 0, out=inside[:-1])
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    cut = rows[rows < len(text)]
-    begins[cut] |= inside[cut]
-    starts = np.flatnonzero(begins)
-    closes = np.zeros(len(text) + 1, bool)
-    closes[1:] = inside[:-1] & (~inside[1:] | begins[1:])
-    ends = np.flatnonzero(closes)
+def _word_hashes(data: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes, starts and stem hashes of the words in ``data``; words end at the offsets in ``rows``."""
+    text = _LETTERS[data]
+    kind = np.zeros(len(text) + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    change = kind[1:] != kind[:-1]
+    change[rows] = True
+    edges = np.flatnonzero(change)
+    inside = kind[edges[:-1] + 1] > 0
+    starts, ends = edges[:-1][inside], edges[1:][inside]
     up, down = _POWERS["up"], _POWERS["down"]
     if len(text) >= len(up):
         up, down = _powers(_BASE, len(text) + 1), _powers(_BASE_INVERSE, len(text) + 1)
     total = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(text * up[: len(text)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), starts
+    stems = (total[np.minimum(ends, starts + STEM_BYTES)] - total[starts]) * down[starts]
+    return mix((total[ends] - total[starts]) * down[starts]), starts, stems
 
 
-def hashed_words(column: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
+def hashed_words(column: pa.Array | pa.ChunkedArray, punctuation: bool = False) -> Iterator[Words]:
     """Hash the words of every row, chunk by chunk, in row order."""
     data, ends = utf8_rows(column)
     for lo, hi in row_chunks(ends):
         rows = ends[lo : hi + 1] - ends[lo]
-        hashes, starts = _word_hashes(data[ends[lo] : ends[hi]], rows)
-        yield Words(lo, hashes, np.searchsorted(starts, rows))
+        hashes, starts, stems = _word_hashes(data[ends[lo] : ends[hi]], rows, _ALL_RUNS if punctuation else _WORDS)
+        yield Words(lo, hashes, np.searchsorted(starts, rows), stems)
 
 
 def ngrams(words: Words, n: int, whole_if_shorter: bool = True) -> tuple[np.ndarray, np.ndarray]:
