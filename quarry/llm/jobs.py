@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, quality, toxicity, url_filter
+from quarry.llm import bpe, contamination, personal_data, quality, toxicity, url_filter
 from quarry.session import read_table
 
 # Verdict, host and path prefix of the site rules.
@@ -81,3 +81,29 @@ def good_texts(spark: SparkSession, folder: str) -> DataFrame:
         .limit(TARGET_ROWS)
     )
     return read_table(spark, folder, "documents").join(F.broadcast(good), "doc_id").select("text")
+
+
+def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document: words, covered words and the items found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, counted by kind and listed."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    counts = [
+        (F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.PATTERNS
+    ]
+    base, spans = personal_data.describe("base"), personal_data.describe("spans")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
