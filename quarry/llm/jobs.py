@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, contamination, personal_data, quality, toxicity, url_filter
+from quarry.llm import bpe, contamination, near_duplicates, personal_data, quality, toxicity, url_filter
 from quarry.session import read_table
 
 # Verdict, host and path prefix of the site rules.
@@ -107,3 +107,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     ]
     base, spans = personal_data.describe("base"), personal_data.describe("spans")
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of near-duplicates of every document."""
+    return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
