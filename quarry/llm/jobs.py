@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, contamination, near_duplicates, personal_data, quality, toxicity, url_filter
+from quarry.llm import bpe, contamination, embedding_duplicates, near_duplicates, personal_data, quality, toxicity, url_filter
 from quarry.session import read_table
 
 # Verdict, host and path prefix of the site rules.
@@ -112,3 +112,9 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of near-duplicates of every document."""
     return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors: links, component and whether the vector stands for its component."""
+    linked = embedding_duplicates.link_vectors(read_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
