@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, contamination, embedding_duplicates, near_duplicates, personal_data, quality, toxicity, url_filter
+from quarry.llm import bpe, contamination, embedding_duplicates, main_text, near_duplicates, personal_data, quality, repeats, toxicity, url_filter
 from quarry.session import read_table
 
 # Verdict, host and path prefix of the site rules.
@@ -68,19 +68,14 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_selection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn by importance towards texts labelled good, with log weight and draw."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.select_documents(docs, good_texts(spark, folder))
+    drawn = quality.select_documents(docs, good_texts(docs, read_table(spark, folder, "labels")))
+    return drawn.drop("text")
 
 
-def good_texts(spark: SparkSession, folder: str) -> DataFrame:
+def good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of a bounded sample of the documents labelled good."""
-    good = (
-        read_table(spark, folder, "labels")
-        .where("quality = 1")
-        .select("doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TARGET_ROWS)
-    )
-    return read_table(spark, folder, "documents").join(F.broadcast(good), "doc_id").select("text")
+    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS)
+    return docs.join(F.broadcast(good), "doc_id").select("text")
 
 
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +113,16 @@ def embedding_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors: links, component and whether the vector stands for its component."""
     linked = embedding_duplicates.link_vectors(read_table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document without strings of 200 bytes that occur elsewhere, as a digest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

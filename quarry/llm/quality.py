@@ -134,12 +134,12 @@ def select_documents(
     whose draw ties with the last one are kept with it.
     """
     ratio = log_ratio(count_texts(target), count_texts(docs))
+    weighed = docs.withColumn("log_weight", log_weight(F.col("text"), ratio))
+    weighed = weighed.withColumn("draw", F.col("log_weight") + gumbel(F.col("doc_id"), seed))
     path = new_run_dir(docs.sparkSession, "quality")
-    weighed = docs.select("doc_id", log_weight(F.col("text"), ratio).alias("log_weight"))
-    weighed.withColumn("draw", F.col("log_weight") + gumbel(F.col("doc_id"), seed)).write.parquet(path)
+    weighed.select("log_weight", "draw").write.parquet(path)
     draws = docs.sparkSession.read.parquet(path)
     if k is None:
         k = draws.where(F.col("log_weight") > least_log_weight).count()
-    if k == 0:
-        return draws.limit(0)
-    return draws.where(F.col("draw") >= kth_largest(draws, k))
+    # Texts are weighed again where they lie: cheaper than moving them to their saved draws.
+    return weighed.where(F.col("draw") >= kth_largest(draws, k)) if k else weighed.limit(0)
