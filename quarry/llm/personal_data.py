@@ -38,6 +38,7 @@ SPAN = "array<struct<start:long,end:long,value:string,before:string>>"
 LEAST_SEEDS = 3  # different identifiers that a pattern must be seen with
 LEAST_SHARE = 0.5  # of the pattern's places must be followed by known identifiers
 PASSES = 3
+CONTEXT = 80  # characters before an identifier that are searched for its pattern
 
 
 def occurrences(df: DataFrame, out: str, pattern: str, possible: Column) -> DataFrame:
@@ -107,11 +108,27 @@ def known_by_form(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Digit-bearing words with the pattern before them and whether a known span covers them."""
-    words = occurrences(docs, "_words", DIGIT_WORD, F.lit(True)).select("doc_id", "base", F.explode("_words").alias("w"))
+    """Known spans, and digit-bearing words outside them, each with the pattern before it."""
+    text = F.col("text")
+    known = F.transform(
+        "base",
+        lambda s: F.struct(
+            s["start"].alias("start"),
+            F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"),
+            F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
+            F.lit(True).alias("known"),
+        ),
+    )
+    free = F.filter("_words", lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
+    other = F.transform(
+        free,
+        lambda w: F.struct(
+            w["start"].alias("start"), w["value"].alias("value"), F.substring(w["before"], -CONTEXT, CONTEXT).alias("before"), F.lit(False).alias("known")
+        ),
+    )
+    words = occurrences(docs, "_words", DIGIT_WORD, F.lit(True)).select("doc_id", F.explode(F.concat(known, other)).alias("w"))
     value = F.regexp_replace("w.value", r"^[\"'(\[]+|[\"')\].,;:!?]+$", "")
-    context = F.regexp_extract(F.substring(F.col("w.before"), -80, 80), r"(?:^|\s)(\S+\s+\S+)\s+$", 1)
-    covered = F.exists("base", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start")))
+    context = F.regexp_extract("w.before", r"(?:^|\s)(\S+\s+\S+)\s+$", 1)
     start = F.col("w.start") + F.instr("w.value", value) - 1
     return words.select(
         "doc_id",
@@ -119,7 +136,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         (start + F.length(value)).alias("end"),
         value.alias("value"),
         _pattern_hash(F.split(context, r"\s+")).alias("pattern"),
-        covered.alias("known"),
+        F.col("w.known").alias("known"),
     ).where((F.length("value") >= 4) & (context != ""))
 
 
@@ -139,9 +156,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "personal-data")
     read = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    known_by_form(read).select("doc_id", "text", "base").select(
-        "doc_id", "base", "text"
-    ).transform(_candidates).write.parquet(f"{folder}/candidates")
+    _candidates(known_by_form(read)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     often = candidates.groupBy("pattern").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
