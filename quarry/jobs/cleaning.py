@@ -131,7 +131,6 @@ def clean_case_reports_job(spark: SparkSession, folder: str) -> DataFrame:
         numeric_fill="interpolate",
         outliers="tukey",
         exact_quartiles=False,
-        skip=["population"],
     )
 
 

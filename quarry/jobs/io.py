@@ -8,7 +8,7 @@ from quarry.plans.music import CHART_SCHEMA, STATS_SCHEMA
 from quarry.session import new_run_dir
 from quarry.sources.files import read_csv, read_json, write_csv, write_json
 from quarry.streaming.ingest import run_chart_ingest
-from quarry.streaming.upserts import CASE_SCHEMA, run_case_upserts, upsert_reports
+from quarry.streaming.upserts import CASE_SCHEMA, CURRENT_COLUMNS, run_case_upserts, upsert_reports
 
 
 def csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,23 +41,19 @@ def upsert_case_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     current, quarantined = upsert_reports(None, reports)
     quarantined.write.parquet(f"{run}/quarantine")
     current.write.parquet(f"{run}/current")
-    return spark.read.parquet(f"{run}/current")
+    return spark.read.parquet(f"{run}/current").select(*CURRENT_COLUMNS)
 
 
 def stream_case_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current case table kept from the case reports read as a restartable stream."""
     run = new_run_dir(spark, "case-stream")
-    return run_case_upserts(
-        spark, folder, f"{run}/table", f"{run}/checkpoint", pattern="case_reports.parquet"
-    )
+    source = f"{folder.rstrip('/')}/case_reports.parquet"
+    return run_case_upserts(spark, source, f"{run}/table", f"{run}/checkpoint")
 
 
 def incremental_chart_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Chart rows ingested as a restartable stream, appending only chart weeks and ranks not
     stored yet."""
     run = new_run_dir(spark, "chart-ingest")
-    return run_chart_ingest(
-        spark, folder, f"{run}/table", f"{run}/checkpoint", pattern="chart_rows.parquet"
-    )
-
-
+    source = f"{folder.rstrip('/')}/chart_rows.parquet"
+    return run_chart_ingest(spark, source, f"{run}/table", f"{run}/checkpoint")

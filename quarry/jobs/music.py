@@ -244,6 +244,7 @@ def load_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
     stats = listening_features(_stats_ordered(spark, folder))
     load = build_tracks(join_track_audio(stats, _matches(spark, folder)))
     wh = _warehouse(spark, "tracks")
+    wh.quarantine("tracks", load.quarantined)
     return wh.replace(CONTRACTS["tracks"], load.rows)
 
 
@@ -255,6 +256,7 @@ def load_chart_entries_job(spark: SparkSession, folder: str) -> DataFrame:
 
     load = build_chart_entries(chart_features(clean_charts(_charts(spark, folder))))
     wh = _warehouse(spark, "chart-entries")
+    wh.quarantine("chart_entries", load.quarantined)
     stored = wh.replace(CONTRACTS["chart_entries"], load.rows)
     return stored.select(
         "entry_id", "chart_name", "title", "artist_name", "chart_date", "rank", "peak_position",

@@ -44,7 +44,9 @@ def load_countries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Countries table from the raw country file: codes standardised through the alias lookup,
     invalid codes quarantined, first row per code; the table's rows are replaced."""
     wh = _warehouse(spark, "countries")
-    return wh.replace(CONTRACTS["countries"], _countries(spark, folder).rows)
+    load = _countries(spark, folder)
+    wh.quarantine("countries", load.quarantined)
+    return wh.replace(CONTRACTS["countries"], load.rows)
 
 
 def _cases(spark: SparkSession, folder: str, countries: DataFrame):
@@ -57,7 +59,9 @@ def load_covid_cases_job(spark: SparkSession, folder: str) -> DataFrame:
     """covid_cases: national daily totals from sub-national reports, appended for new keys."""
     wh = _warehouse(spark, "covid-cases")
     countries = _countries(spark, folder).rows
-    return wh.append_new(CONTRACTS["covid_cases"], _cases(spark, folder, countries).rows)
+    load = _cases(spark, folder, countries)
+    wh.quarantine("covid_cases", load.quarantined)
+    return wh.append_new(CONTRACTS["covid_cases"], load.rows)
 
 
 def load_vaccinations_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +71,7 @@ def load_vaccinations_job(spark: SparkSession, folder: str) -> DataFrame:
     load = build_vaccinations(
         read_table(spark, folder, "vaccination_reports"), read_table(spark, folder, "place_aliases"), countries
     )
+    wh.quarantine("vaccinations", load.quarantined)
     return wh.replace(CONTRACTS["vaccinations"], load.rows)
 
 
@@ -77,6 +82,7 @@ def load_testing_job(spark: SparkSession, folder: str) -> DataFrame:
     load = build_testing(
         read_table(spark, folder, "testing_reports"), read_table(spark, folder, "place_aliases"), countries
     )
+    wh.quarantine("testing", load.quarantined)
     return wh.replace(CONTRACTS["testing"], load.rows)
 
 

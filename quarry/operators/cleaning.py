@@ -262,7 +262,14 @@ def clean_table(
         if numeric_fill == "interpolate":
             if not partition_by or not order_by:
                 raise ValueError("interpolation needs partition_by and order_by columns")
-            out = interpolate_linear(out, nums, partition_by, order_by)
+            # Ties are broken by all columns. A row without a partition key has no neighbours: it
+            # gets a partition of its own, which also spreads such rows over the tasks.
+            alone = F.when(
+                F.array_contains(F.array(*[F.col(c).isNull() for c in partition_by]), True), F.xxhash64(*out.columns)
+            )
+            total = [*order_by, *[c for c in out.columns if c not in order_by]]
+            out = interpolate_linear(out.withColumn("_alone", alone), nums, [*partition_by, "_alone"], total)
+            out = out.drop("_alone")
         else:
             out = fill_numeric(out, nums, numeric_fill)
     if times and order_by:

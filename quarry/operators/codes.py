@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
-from quarry.operators.joins import lookup_join
 
 
 def given_code(col: str | Column) -> Column:
@@ -34,7 +33,7 @@ def attach_country_code(
         F.col("alias").alias("_alias"), F.col("iso_code").alias("_alias_code")
     ).dropDuplicates(["_alias"])
     keyed = df.withColumn("_name_key", strip_ws(name_col))
-    joined = lookup_join(keyed, lookup, keyed["_name_key"] == lookup["_alias"], "left")
+    joined = keyed.join(lookup, keyed["_name_key"] == lookup["_alias"], "left")
     given = given_code(code_col) if code_col in df.columns else F.lit(None).cast("string")
     code = (
         F.coalesce(F.col("_alias_code"), given)

@@ -272,13 +272,22 @@ class Warehouse:
         """Append only rows whose key the table does not hold yet; a rerun adds nothing."""
         if not self.exists(contract.name):
             self.create(contract)
-        stored = self.read(contract.name).select(*contract.key)
-        fresh = project(df, contract).join(stored, list(contract.key), "left_anti")
+        stored = self.read(contract.name)
+        fresh = project(df, contract).join(stored.select(*contract.key), list(contract.key), "left_anti")
+        if contract.serial:  # numbers continue after the largest stored one
+            top = stored.agg(F.max(contract.serial)).first()[0] or 0
+            kind = dict(contract.columns)[contract.serial]
+            fresh = fresh.withColumn(contract.serial, (F.col(contract.serial) + top).cast(kind))
+        fresh = fresh.select(*contract.names)
         fresh = cut_lineage(fresh)
         fresh.write.mode("append").parquet(self.path(contract.name))
         self.spark.catalog.refreshTable(f"{self.database}.{contract.name}")
         return self.read(contract.name)
 
+    def quarantine(self, name: str, rows: DataFrame) -> None:
+        """Keep rows that a load held back, with their failed rules, beside the table."""
+        rows.write.mode("append").parquet(self.path(f"{name}_quarantined"))
+
     def write(self, contract: Contract, df: DataFrame, if_exists: str = "replace") -> DataFrame:
         """Load rows: ``replace`` the table's rows, ``append`` only new keys, or ``fail`` when
         the table already holds rows. Returns the stored table."""

@@ -18,7 +18,6 @@ from quarry.functions.numbers import ratio
 from quarry.functions.text import strip_ws
 from quarry.operators.cleaning import keep_first
 from quarry.operators.codes import attach_country_code
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.timeseries import RESTATEMENT_ORDER, TIE_BREAKS, doubling_time, latest_per_key
 from quarry.operators.warehouse import CONTRACTS, project, split_by_contract, unique_ids
 from quarry.session import with_file_order
@@ -68,9 +67,7 @@ def build_countries(places: DataFrame, aliases: DataFrame) -> Load:
 
 
 def _populations(countries: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        countries.select(F.col("country_code"), F.col("population").alias("_population"))
-    )
+    return countries.select(F.col("country_code"), F.col("population").alias("_population"))
 
 
 def _dated_and_coded(df: DataFrame, aliases: DataFrame, date_text: str) -> tuple[DataFrame, DataFrame]:
@@ -179,7 +176,7 @@ def build_testing(reports: DataFrame, aliases: DataFrame, countries: DataFrame)
 
 def orphan_rows(facts: dict[str, DataFrame], countries: DataFrame) -> DataFrame:
     """Fact rows whose country code has no parent in countries, counted per table and code."""
-    parents = bounded_broadcast(countries.select("country_code").distinct())
+    parents = countries.select("country_code").distinct()
     parts = [
         df.join(parents, "country_code", "left_anti")
         .groupBy("country_code").agg(F.count(F.lit(1)).alias("orphan_rows"))
@@ -194,7 +191,7 @@ def orphan_rows(facts: dict[str, DataFrame], countries: DataFrame) -> DataFrame:
 
 def with_parent(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Only fact rows whose country code has a parent row."""
-    return facts.join(bounded_broadcast(countries.select("country_code").distinct()), "country_code", "left_semi")
+    return facts.join(countries.select("country_code").distinct(), "country_code", "left_semi")
 
 
 def cascade(
@@ -205,6 +202,6 @@ def cascade(
     ``new_code``."""
     kept = facts.join(deleted.select(F.col("country_code").alias(key)).distinct(), key, "left_anti")
     mapping = rekeyed.select(F.col("old_code").alias(key), "new_code")
-    return kept.join(bounded_broadcast(mapping), key, "left").withColumn(
+    return kept.join(mapping, key, "left").withColumn(
         key, F.coalesce(F.col("new_code"), F.col(key))
     ).drop("new_code")

@@ -35,7 +35,7 @@ from quarry.plans.music import (
     listening_features,
 )
 from quarry.session import cut_lineage, with_file_order
-from quarry.sources.files import write_csv
+from quarry.sources.files import read_csv, write_csv
 
 
 def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -58,14 +58,18 @@ def run_epidemic(
     corrected, report = validate_case_reports(cases)
     violations = report.agg(F.sum("violations")).first()[0]
     epidemic_features(corrected).write.mode("overwrite").parquet(features_path)
-    countries = cut_lineage(build_countries(places, aliases).rows)
+    loaded = build_countries(places, aliases)
+    warehouse.quarantine("countries", loaded.quarantined)
+    countries = cut_lineage(loaded.rows)
     stored = {"countries": warehouse.replace(CONTRACTS["countries"], countries)}
-    facts = {
-        "covid_cases": build_cases(corrected, aliases, countries).rows,
-        "vaccinations": build_vaccinations(vaccinations, aliases, countries).rows,
-        "testing": build_testing(testing, aliases, countries).rows,
+    loads = {
+        "covid_cases": build_cases(corrected, aliases, countries),
+        "vaccinations": build_vaccinations(vaccinations, aliases, countries),
+        "testing": build_testing(testing, aliases, countries),
     }
-    facts = {k: cut_lineage(v) for k, v in facts.items()}
+    for name, load in loads.items():
+        warehouse.quarantine(name, load.quarantined)
+    facts = {name: cut_lineage(load.rows) for name, load in loads.items()}
     for name, df in facts.items():
         stored[name] = warehouse.replace(CONTRACTS[name], with_parent(df, countries))
     orphans = orphan_rows(facts, countries).groupBy("table_name").agg(F.sum("orphan_rows")).collect()
@@ -95,16 +99,18 @@ def run_music(
     matches = match_tiers(charts, catalog_keys(catalog), threshold=threshold)
     export = wide_export(featured, listening_by_key(stats_ordered), matches)
     write_csv(export, export_path)
+    tracks = build_tracks(join_track_audio(stats_ordered, matches))
+    entries = build_chart_entries(featured)
+    warehouse.quarantine("tracks", tracks.quarantined)
+    warehouse.quarantine("chart_entries", entries.quarantined)
     stored = {
         "artists": warehouse.replace(CONTRACTS["artists"], build_artists(charts)),
-        "tracks": warehouse.replace(
-            CONTRACTS["tracks"], build_tracks(join_track_audio(stats_ordered, matches)).rows
-        ),
-        "chart_entries": warehouse.replace(CONTRACTS["chart_entries"], build_chart_entries(featured).rows),
+        "tracks": warehouse.replace(CONTRACTS["tracks"], tracks.rows),
+        "chart_entries": warehouse.replace(CONTRACTS["chart_entries"], entries.rows),
         "track_tags": warehouse.replace(
             CONTRACTS["track_tags"], build_track_tags(clean_stats(track_stats.drop("_file_order")))
         ),
     }
-    rows = [("export", "music_wide", spark.read.option("header", "true").csv(export_path).count())]
+    rows = [("export", "music_wide", read_csv(spark, export_path, export.schema).count())]
     rows += [("load", name, df.count()) for name, df in stored.items()]
     return _report(spark, rows)

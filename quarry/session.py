@@ -14,6 +14,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(source: str) -> str:
+    """``source`` as a pattern that matches only itself.
+
+    A file stream takes a plain path for a folder; a pattern may match a single file as well.
+    """
+    source = source.rstrip("/")
+    return f"{source[:-1]}[{source[-1]}]"
+
+
 def with_file_order(df: DataFrame, col: str = "_file_order") -> DataFrame:
     """Add a column that orders rows as they lie in their files.
 
@@ -40,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
         path = tempfile.mkdtemp(prefix="quarry-shared-")
     if not sc.getCheckpointDir():

@@ -196,22 +196,15 @@ def read_any(spark: SparkSession, source, schema: T.StructType | None = None, ro
 
 
 def scan_zone(spark: SparkSession, folder: str, row_tag: str = "row") -> dict[str, DataFrame]:
-    """Every CSV, JSON and XML file of a landing zone, one DataFrame per format, each row
-    carrying the file it came from in ``source_file`` (text columns; types are decided later)."""
-    out = {}
-    readers = {
-        "csv": lambda r: r.options(**_CSV_OPTIONS).csv(folder),
-        "json": lambda r: r.option("multiLine", "true").json(folder),
-        "xml": lambda r: r.format("xml").option("rowTag", row_tag).option("excludeAttribute", "true").load(folder),
+    """Every CSV, JSON and XML file of a landing zone as a table of its own, by file path.
+
+    Files keep their own columns; ``source_file`` names the file. One that cannot be read raises.
+    """
+    found = list_files(spark, folder, "*.{csv,json,xml}").select("path").collect()
+    return {
+        r.path: read_any(spark, r.path, row_tag=row_tag).withColumn("source_file", F.lit(r.path))
+        for r in found
     }
-    for fmt, read in readers.items():
-        reader = spark.read.option("pathGlobFilter", f"*.{fmt}").option("recursiveFileLookup", "true")
-        try:
-            df = read(reader)
-        except Exception:
-            continue
-        out[fmt] = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return out
 
 
 def write_json_layout(df: DataFrame, path: str, layout: str = "records") -> None:
@@ -223,7 +216,12 @@ def write_json_layout(df: DataFrame, path: str, layout: str = "records") -> None
         write_json(df, path)
         return
     if layout == "values":
-        body = df.select(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns])).alias("value"))
+        # Each value is written as JSON by itself, so numbers stay numbers and NULL stays null.
+        alone = [
+            F.regexp_extract(F.to_json(F.struct(F.col(c).alias("v")), {"ignoreNullFields": "false"}), r"(?s)^\{\"v\":(.*)\}$", 1)
+            for c in df.columns
+        ]
+        body = df.select(F.concat(F.lit("["), F.concat_ws(",", *alone), F.lit("]")).alias("value"))
         body.write.mode("overwrite").text(path)
         return
     if layout == "index":

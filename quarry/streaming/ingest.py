@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry.functions.dates import parse_iso_day
 from quarry.operators.cleaning import keep_first
 from quarry.plans.music import CHART_SCHEMA
+from quarry.session import stream_path
 
 KEY = ["chart_name", "chart_date", "rank"]
 COLUMNS = [
@@ -50,16 +51,16 @@ def run_chart_ingest(
     source: str,
     table: str,
     checkpoint: str,
-    pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Stream chart row files from ``source`` into ``table`` until all available files are
-    processed; restartable from ``checkpoint``. Returns the stored table."""
+    """Stream chart rows from ``source`` into ``table`` until all available files are processed;
+    restartable from ``checkpoint``. Returns the stored table.
+
+    ``source`` is one Parquet file or a folder of them, whatever their names."""
     stream = (
         spark.readStream.schema(CHART_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+        .parquet(stream_path(source))
     )
 
     run = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import parse_day
 from quarry.operators.timeseries import RESTATEMENT_ORDER, TIE_BREAKS, latest_per_key
+from quarry.session import stream_path
 
 CASE_SCHEMA = T.StructType(
     [
@@ -61,14 +62,14 @@ def merge_latest(rows: DataFrame) -> DataFrame:
 
 
 def upsert_reports(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw reports into stored rows (as kept in the change log): returns
-    (current table, quarantined rows). Equal to merging the rows in any order and batch
+    """Merge a batch of raw reports into a table stored by an earlier call: returns
+    (current table, quarantined rows). The table keeps the columns that later ties need. Equal to merging the rows in any order and batch
     split, since the latest row per key wins whatever order rows arrive in."""
     good, bad = _prepare(batch)
     merged = good.select(*_LOG_COLUMNS)
     if stored is not None:
         merged = merged.unionByName(stored.select(*_LOG_COLUMNS))
-    return merge_latest(merged).select(*CURRENT_COLUMNS), bad
+    return merge_latest(merged), bad
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -85,17 +86,17 @@ def run_case_upserts(
     source: str,
     table: str,
     checkpoint: str,
-    pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Stream report files from ``source`` into the current table at ``table`` until every
-    available file is processed; restartable from ``checkpoint``. Returns the current table.
+    """Stream reports from ``source`` into the current table at ``table`` until every available
+    file is processed; restartable from ``checkpoint``. Returns the current table.
+
+    ``source`` is one Parquet file or a folder of them, whatever their names.
     """
     stream = (
         spark.readStream.schema(CASE_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+        .parquet(stream_path(source))
     )
 
     run = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]

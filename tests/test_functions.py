@@ -37,37 +37,37 @@ def test_strip_removes_tabs_and_unicode_spaces(spark):
 
 
 def test_normalise_cases(spark):
-    values = ["it's a test!", "Jay-Z", "Beyonce", "Beyoncé!", "Blinding Lights", "a__b", None]
+    values = ["can't wait?", "Ki-Lo", "Senora", "Señora!", "Copper Lanterns", "x__y", None]
     assert one_col(spark, values, normalise) == [
-        "it s a test", "jay z", "beyonce", "beyoncé", "blinding lights", "a__b", None,
+        "can t wait", "ki lo", "senora", "señora", "copper lanterns", "x__y", None,
     ]
 
 
 def test_first_artist_of_list_literals(spark):
-    values = ["['Drake', 'Future']", "['The Weeknd']", '["Guns N\' Roses", \'Slash\']', "Beyonce", "[]"]
+    values = ["['Odo Brandt', 'Nils Ferro']", "['Mirelle Vance']", '["Rain O\'Dell", \'Pax\']', "Mirelle", "[]"]
     got = one_col(spark, values, lambda c: normalise(first_artist(c)))
-    assert got == ["drake", "the weeknd", "guns n roses", "beyonce", None]
+    assert got == ["odo brandt", "mirelle vance", "rain o dell", "mirelle", None]
 
 
 # Made-up chart credits covering every featuring word and look-alike band names.
 @pytest.mark.parametrize(
     "credit,main,feat",
     [
-        ("The Weeknd", "The Weeknd", None),
-        ("Post Malone feat. 21 Savage", "Post Malone", "21 Savage"),
-        ("Lil Nas X ft. Billy Ray Cyrus", "Lil Nas X", "Billy Ray Cyrus"),
-        ("A Featuring B", "A", "B"),
+        ("Mirelle Vance", "Mirelle Vance", None),
+        ("Odo Brandt feat. Nils 7 Ferro", "Odo Brandt", "Nils 7 Ferro"),
+        ("Quill & Thorn ft. Pax", "Quill & Thorn", "Pax"),
+        ("Pax Featuring Odo", "Pax", "Odo"),
         ("DJ Kai33 with Mira Adeyemi", "DJ Kai33", "Mira Adeyemi"),
         ("Sable Nakamura Feat. Sable Moravec ", "Sable Nakamura", "Sable Moravec"),
-        ("A FT B feat. C", "A", "B feat. C"),
-        ("Daft Punk", "Daft Punk", None),
+        ("Pax FT Odo feat. Nils", "Pax", "Odo feat. Nils"),
+        ("Softwood Choir", "Softwood Choir", None),
         ("Craftwerk Lane", "Craftwerk Lane", None),
         ("Withers & Sons", "Withers & Sons", None),
         ("Ft. Lauder Kids", "Ft. Lauder Kids", None),
         (" Ft. Lauder Kids", "Ft. Lauder Kids", None),
-        ("A & B", "A & B", None),
-        ("A x B", "A x B", None),
-        ("A feat. ", "A feat.", None),
+        ("Odo & Pax", "Odo & Pax", None),
+        ("Odo x Pax", "Odo x Pax", None),
+        ("Odo feat. ", "Odo feat.", None),
         (None, None, None),
     ],
 )

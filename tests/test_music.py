@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from quarry.plans.music import chart_features, clean_charts, clean_stats, listening_features
 
 
-def test_chart_features_fixture(spark):
-    # Made-up chart rows; only the numbers matter.
+def test_chart_features(spark):
+    # Made-up chart rows.
     rows = [
-        ("2020-01-04", 5, 10, 8, 2, "T1", "A"),
-        ("2015-06-13", 1, 3, 20, 1, "T2", "B"),
-        ("2009-03-07", 50, 0, 1, 50, "T3", "C"),
-        ("2009-03-07", 0, None, 1, 0, "T4", "D"),
+        ("2021-05-01", 8, 2, 9, 4, "Salt Harbour", "Odo Brandt"),
+        ("1998-11-21", 2, 2, 30, 2, "Copper Lanterns", "Mirelle Vance"),
+        ("2011-02-05", 40, 0, 10, 40, "Paper Moth", "Quill & Thorn"),
+        ("2001-08-11", 0, None, 3, 0, "Tin Orchard", "Pax"),
     ]
     df = spark.createDataFrame(
         rows,
@@ -19,18 +19,18 @@ def test_chart_features_fixture(spark):
         "title string, artist_main string",
     ).withColumn("chart_date", F.to_date("chart_date"))
     out = chart_features(df).collect()
-    assert [r.chart_velocity for r in out] == [-5, -2, None, None]
-    assert [r.longevity_score for r in out] == [4.0, 20.0, 0.02, None]
-    assert [r.peak_ratio for r in out] == [0.4, 1.0, 1.0, None]
-    assert [r.decade for r in out] == [2020, 2010, 2000, 2000]
+    assert [r.chart_velocity for r in out] == [6, 0, None, None]
+    assert [r.longevity_score for r in out] == [2.25, 15.0, 0.25, None]
+    assert [r.peak_ratio for r in out] == [0.5, 1.0, 1.0, None]
+    assert [r.decade for r in out] == [2020, 1990, 2010, 2000]
 
 
 def test_clean_charts_drops_incomplete_and_header_rows(spark):
     # Made-up raw chart rows, including a header line read back as data and repeats.
     rows = [
-        ("hot", "2020-01-04", 1, " Blinding Lights\t", "The Weeknd", 10, 1, 1, None),
-        ("hot", "2020-01-04", 1, " Blinding Lights\t", "The Weeknd", 10, 1, 1, None),
-        ("hot", "2020-01-04", 2, "Rockstar", "Post Malone feat. 21 Savage", 5, 1, 2, False),
+        ("hot", "2020-01-04", 1, " Copper Lanterns\t", "Mirelle Vance", 10, 1, 1, None),
+        ("hot", "2020-01-04", 1, " Copper Lanterns\t", "Mirelle Vance", 10, 1, 1, None),
+        ("hot", "2020-01-04", 2, "Salt Harbour", "Odo Brandt feat. Nils 7 Ferro", 5, 1, 2, False),
         ("hot", "chart_date", None, "title", "artist", None, None, None, None),
         ("hot", "2020-01-04", None, "X", "Y", 1, 1, 0, True),
         ("hot", "not a date", 3, "X", "Y", 1, 1, 0, True),
@@ -42,29 +42,29 @@ def test_clean_charts_drops_incomplete_and_header_rows(spark):
     df = spark.createDataFrame(rows, schema).withColumn("fetched_at", F.current_timestamp())
     out = clean_charts(df).orderBy("rank").collect()
     assert [(r.title, r.artist_main, r.artist_feat, r.is_new) for r in out] == [
-        ("Blinding Lights", "The Weeknd", None, False),
-        ("Rockstar", "Post Malone", "21 Savage", False),
+        ("Copper Lanterns", "Mirelle Vance", None, False),
+        ("Salt Harbour", "Odo Brandt", "Nils 7 Ferro", False),
     ]
 
 
 def test_listening_features(spark):
     # Made-up listening counts.
     rows = [
-        ("a", "x", 1000000, 100000),
-        ("b", "y", 500000000, 5000000),
-        ("c", "z", 10, 0),
+        ("a", "x", 300, 20),
+        ("b", "y", 90000, 1500),
+        ("c", "z", 4, 0),
         ("d", "w", None, None),
-        ("e", "v", 7, None),
+        ("e", "v", 12, None),
     ]
     df = spark.createDataFrame(rows, "title string, artist string, lastfm_play_count long, lastfm_listeners long")
     out = {r.title: r for r in listening_features(clean_stats(df.withColumns({
         "duration_ms": F.lit(None).cast("long"), "tags": F.lit(None).cast("string"),
         "lastfm_artist_mbid": F.lit(None).cast("string"), "lastfm_found": F.lit(True)}))).collect()}
     assert "d" not in out
-    assert out["a"].plays_per_listener == 10.0 and out["b"].plays_per_listener == 100.0
+    assert out["a"].plays_per_listener == 15.0 and out["b"].plays_per_listener == 60.0
     assert out["c"].plays_per_listener is None
     assert out["b"].popularity_score == 100.0
-    lp = math.log1p(1e6) / math.log1p(5e8)
-    ll = math.log1p(1e5) / math.log1p(5e6)
+    lp = math.log1p(300) / math.log1p(90000)
+    ll = math.log1p(20) / math.log1p(1500)
     assert out["a"].popularity_score == round(100 * (0.6 * lp + 0.4 * ll), 2)
     assert all(0 <= r.popularity_score <= 100 for r in out.values())

@@ -23,15 +23,18 @@ def test_read_any_dispatch(spark, tmp_path):
 def test_scan_zone_keeps_lineage(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.json").write_text(json.dumps([{"x": 3}]))
-    got = scan_zone(spark, str(tmp_path))
-    assert got["csv"].first().source_file.endswith("a.csv")
-    assert got["json"].first().x == 3
+    (tmp_path / "c.csv").write_text("name,city,x\nann,Rome,5\n")
+    got = {path.split("/")[-1]: df for path, df in scan_zone(spark, str(tmp_path)).items()}
+    assert got["a.csv"].columns == ["x", "y", "source_file"]
+    assert got["a.csv"].first().source_file.endswith("a.csv")
+    assert got["c.csv"].select("name", "city", "x").first() == ("ann", "Rome", 5)
+    assert got["b.json"].first().x == 3
 
 
 def test_json_layouts(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, None)], "n long, s string")
     write_json_layout(df, str(tmp_path / "v"), "values")
-    assert sorted(r.value for r in spark.read.text(str(tmp_path / "v")).collect()) == ['["1","a"]', '["2",null]']
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "v")).collect()) == ['[1,"a"]', '[2,null]']
     write_json_layout(df, str(tmp_path / "t"), "table")
     assert spark.read.json(str(tmp_path / "t/data")).count() == 2
 

@@ -1,9 +1,10 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from quarry.streaming.ingest import first_per_key, run_chart_ingest
-from quarry.streaming.upserts import CASE_SCHEMA, run_case_upserts, upsert_reports
+from quarry.streaming.upserts import CASE_SCHEMA, CURRENT_COLUMNS, run_case_upserts, upsert_reports
 from quarry.plans.music import CHART_SCHEMA
 
 
@@ -29,6 +30,7 @@ def _as_set(df):
 def test_stream_with_restart_equals_batch_upsert(spark, tmp_path):
     reports = _reports(spark)
     whole, quarantined = upsert_reports(None, reports)
+    whole = whole.select(*CURRENT_COLUMNS)
     assert quarantined.count() == 2
     src = tmp_path / "src"
     rows = reports.collect()
@@ -67,3 +69,24 @@ def test_chart_ingest_rerun_adds_nothing(spark, tmp_path):
     again = run_chart_ingest(spark, str(src), table, str(tmp_path / "c2"))
     assert again.count() == 2
     assert first_per_key(spark.createDataFrame(rows, CHART_SCHEMA)).count() == 2
+
+
+def test_streams_read_one_file_and_a_folder_alike(spark, sf001, tmp_path):
+    for table, run in (("case_reports", run_case_upserts), ("chart_rows", run_chart_ingest)):
+        single = os.path.join(sf001, f"{table}.parquet")
+        folder = str(tmp_path / f"{table}.parquet")
+        spark.read.parquet(single).repartition(3).write.parquet(folder)
+        one = run(spark, single, str(tmp_path / f"{table}-1"), str(tmp_path / f"{table}-c1"))
+        many = run(spark, folder, str(tmp_path / f"{table}-2"), str(tmp_path / f"{table}-c2"))
+        assert one.count() > 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_stored_reports_take_a_second_batch(spark, tmp_path):
+    rows = _reports(spark).collect()
+    whole, _ = upsert_reports(None, _reports(spark))
+    first, _ = upsert_reports(None, spark.createDataFrame(rows[:3], CASE_SCHEMA))
+    first.write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    both, _ = upsert_reports(stored, spark.createDataFrame(rows[3:], CASE_SCHEMA))
+    assert _as_set(both.drop("report_date", "admin2")) == _as_set(whole.drop("report_date", "admin2"))

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.warehouse import CONTRACTS, Warehouse, assign_serial, split_by_contract
+from quarry.jobs.warehouse import load_countries_job
+from quarry.operators.warehouse import CONTRACTS, Warehouse, assign_serial, split_by_contract, unique_ids
 
 
 def test_serial_ids_are_dense_across_partitions(spark):
@@ -34,3 +35,23 @@ def test_warehouse_lifecycle_and_append(spark, tmp_path):
     assert wh.read("track_tags").count() == 0 and wh.exists("track_tags")
     wh.drop("track_tags")
     assert not wh.exists("track_tags")
+
+
+def test_appended_batches_keep_ids_unique(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="wh_append")
+    contract = CONTRACTS["artists"]
+    schema = "name string, name_clean string, lastfm_mbid string"
+    for names in (["Odo", "Pax"], ["Pax", "Quill", "Mirelle"]):  # made-up artists
+        batch = spark.createDataFrame([(n, n.lower(), None) for n in names], schema)
+        stored = wh.append_new(contract, unique_ids(batch.coalesce(1), contract.serial))
+    assert stored.count() == 4 and stored.select(contract.serial).distinct().count() == 4
+
+
+def test_held_back_countries_are_kept_with_their_rules(spark, sf001):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    loaded = load_countries_job(spark, sf001)
+    database = ({d.name for d in spark.catalog.listDatabases()} - before).pop()
+    folder = spark.sql(f"DESCRIBE FORMATTED {database}.countries").where("col_name = 'Location'").first().data_type
+    held = spark.read.parquet(f"{folder}_quarantined")
+    assert loaded.count() > 0 and held.count() > 0
+    assert held.where("size(failed_rules) = 0").count() == 0
