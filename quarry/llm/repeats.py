@@ -121,7 +121,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     near = docs.join(by_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
     piece = F.substring(F.col("bytes"), F.col("p.start").cast("int") + 1, (F.col("p.n") + length - 1).cast("int"))
     near = near.select("doc_id", F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("p"))
-    near.select("doc_id", "p.anchor", "p.start", "p.n", piece.alias("piece")).write.parquet(f"{folder}/near")
+    near = near.select("doc_id", "p.anchor", "p.start", "p.n", piece.alias("piece"))
+    near.write.option("compression", "zstd").parquet(f"{folder}/near")  # neighbouring pieces overlap
     near = spark.read.parquet(f"{folder}/near").withColumn("content", F.xxhash64("anchor", "piece"))
 
     distinct = near.groupBy("anchor", "content").agg(F.first("piece").alias("piece"), F.count("*").alias("copies"))
