@@ -5,9 +5,11 @@ footer, side bar, notice, advert, form, script or reader comments are left out w
 if the page marks its article, only that is read. What remains can still hold furniture that no
 name gives away, so the pages of one host are merged into a style tree: for every branch (the path
 of tags and classes down to a container element) the entropy of its contents and of its inner
-layout over the host's pages is its importance. A branch that looks and reads nearly the same on
-every page has an importance near 0 and is removed from each page. Headings, paragraphs and lists
-of text are never judged this way, so passages that articles share stay.
+layout over the host's different pages is its importance. A branch that looks and reads nearly the
+same on every page has an importance near 0 and is removed from each page. Pages with the same main
+text count once, so a page served under many URLs does not look like furniture. Headings and
+paragraphs are never judged this way, so passages that articles share stay, and nothing is removed
+from inside an ``article`` element.
 
 NULL and empty pages have an empty text. Pages without a host in their URL form one site.
 """
@@ -42,24 +44,25 @@ FURNITURE_NAMES = re.compile(
     r"respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
-MAIN_TAGS = {"article", "main"}
+ARTICLE = 2
+MAIN_TAGS = {"main": 1, "article": ARTICLE}
 CONTAINERS = {"div", "section", "ul", "ol", "table", "dl", "figure", "center", "fieldset", "header", "details"}
 # Opening one of these ends an open element of the same kind.
 CLOSES_ITSELF = {"p", "li", "option", "tr", "td", "th", "dt", "dd"}
-BRANCHES = "site string, branch long, look long, words long"
+BRANCHES = "site string, page long, branch long, look long, words long"
 
 
 class Page:
     """Texts of one page by branch, in page order."""
 
     def __init__(self, source: str):
-        self.parts: list[tuple[str, tuple[int, ...], bool]] = []  # text, branches above it, in article
+        self.parts: list[tuple[str, tuple[int, ...], int]] = []  # text, branches above it, main or article
         self.looks: dict[int, list[str]] = {}  # tags directly inside each container
         self._read(source)
 
     def _read(self, source: str) -> None:
-        open_tags: list[tuple[str, tuple[int, ...], bool, bool, int]] = []
-        branches, furniture, main, path = (), False, False, 0
+        open_tags: list[tuple[str, tuple[int, ...], bool, int, int]] = []
+        branches, furniture, main, path = (), False, 0, 0
         at = 0
         while True:
             tag = TAG.search(source, at)
@@ -92,19 +95,19 @@ class Page:
                 self.looks[branches[-1]].append(name)
             open_tags.append((name, branches, furniture, main, path))
             names = " ".join(next(filter(None, m), "") for m in NAMES.findall(tag[3])) if tag[3] else ""
-            is_main = name in MAIN_TAGS or names == "main"
+            is_main = MAIN_TAGS.get(name, int(names == "main"))
             page_header = name == "header" and not main
             furniture |= name in FURNITURE_TAGS or page_header or bool(names and not is_main and FURNITURE_NAMES.search(names))
-            main |= is_main
+            main = max(main, is_main)
             path = xxhash.xxh64_intdigest(f"{path} {name} {names}") >> 1
             if name in CONTAINERS and not furniture:
                 branches = (*branches, path)
                 self.looks.setdefault(path, [])
 
     def text(self, unimportant: frozenset[int] = frozenset()) -> str:
-        """Main text without unimportant branches; white space is one space."""
+        """Main text without unimportant branches outside articles; white space is one space."""
         marked = any(main for text, _, main in self.parts if not text.isspace())
-        kept = [t for t, above, main in self.parts if main or not marked if unimportant.isdisjoint(above)]
+        kept = [t for t, above, main in self.parts if main or not marked if main == ARTICLE or unimportant.isdisjoint(above)]
         return " ".join("".join(kept).split())
 
     def branches(self) -> Iterator[tuple[int, int, int]]:
@@ -122,23 +125,24 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Branches of each ``site`` whose contents and layout hardly vary: ``site``, ``branch``.
 
     Importance is the entropy over the site's pages divided by its greatest possible value; of
-    contents and layout the larger counts.
+    contents and layout the larger counts. Pages of one main text are one page.
     """
 
     def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["site", "branch", "look", "words"]
+        names = ["site", "page", "branch", "look", "words"]
         for batch in batches:
-            rows = [
-                (site, *branch)
-                for site, source in zip(batch["site"].to_pylist(), batch["html"].to_pylist())
-                for branch in Page(source or "").branches()
-            ]
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.string(), *[pa.int64()] * 3]
+            rows = []
+            for site, source in zip(batch["site"].to_pylist(), batch["html"].to_pylist()):
+                page = Page(source or "")
+                text = xxhash.xxh64_intdigest(page.text()) >> 1
+                rows += [(site, text, *branch) for branch in page.branches()]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = [pa.string(), *[pa.int64()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     found = pages.select("site", "html").mapInArrow(branches, BRANCHES)
-    both = found.unpivot(["site", "branch"], ["look", "words"], "kind", "value")
+    once = found.groupBy("site", "page", "branch").agg(F.min(F.struct("look", "words")).alias("first"))
+    both = once.select("site", "branch", "first.*").unpivot(["site", "branch"], ["look", "words"], "kind", "value")
     counts = both.groupBy("site", "branch", "kind", "value").agg(F.count("*").alias("n"))
     pages_with = F.sum("n")
     entropy = F.log(pages_with) - F.sum(F.col("n") * F.log("n")) / pages_with

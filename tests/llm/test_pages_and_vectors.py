@@ -47,6 +47,18 @@ def test_main_text_without_furniture(spark):
     assert found == {**{i: f"Téa {i} One bold {i} two" for i in range(8)}, 8: "", 9: "a < b"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    marked = "<body><div class='w'><article><h1>Tea</h1><div>Leaves {i}</div></article></div></body>"
+    plain = "<body><div class='x1'>Tip of the day</div><div class='b'><p>Long story {i}</p></div></body>"
+    rows = [(i, f"http://a.example/?v={i}", marked.replace("{i}", "dry")) for i in range(6)]
+    rows += [(10 + i, f"http://b.example/?v={i}", plain.replace("{i}", str(max(0, i - 60)))) for i in range(66)]
+    rows += [(100 + i, "http://c.example/", marked.replace("{i}", "dry").replace("Tea", f"Tea {i}")) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert all(found[i] == "Tea Leaves dry" and found[100 + i] == f"Tea {i} Leaves dry" for i in range(6))
+    assert all(found[10 + i] == f"Long story {max(0, i - 60)}" for i in range(66))
+
+
 def test_vectors_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(40, 16))
