@@ -42,9 +42,10 @@ CONTEXT = 80  # characters before an identifier that are searched for its patter
 
 
 def occurrences(df: DataFrame, out: str, pattern: str, possible: Column) -> DataFrame:
-    """Add the matches of ``pattern`` in ``text`` with their offsets and the text before each.
+    """Add the matches of ``pattern`` in ``text`` with their offsets and the ``CONTEXT`` before each.
 
-    The pieces between matches give the offsets; they are only cut where something matched.
+    The pieces between matches give the offsets; they are only cut where something matched. The
+    context reaches over earlier matches and is carried along, so no text is read twice.
     """
     found = F.when(possible, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
     df = df.withColumn("_found", found)
@@ -54,15 +55,21 @@ def occurrences(df: DataFrame, out: str, pattern: str, possible: Column) -> Data
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        before = _last(F.concat(done["near"], _last(pair["before"])))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        near = _last(F.concat(before, _last(pair["value"])))
+        return F.struct(end.alias("at"), near.alias("near"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("near"), F.array().cast(SPAN).alias("spans"))
     whole = F.filter("_pairs", lambda p: p["value"].isNotNull())
     spans = F.coalesce(F.aggregate(whole, begin, step, lambda done: done["spans"]), F.array().cast(SPAN))
     return df.withColumn(out, spans).drop("_found", "_pairs")
 
 
+def _last(text: Column) -> Column:
+    return F.substring(text, -CONTEXT, CONTEXT)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -108,7 +115,11 @@ def known_by_form(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Known spans, and digit-bearing words outside them, each with the pattern before it."""
+    """Known spans, and digit-bearing words outside them, each with the pattern before it.
+
+    The pattern is NULL where fewer than two words stand before; such places can still hold
+    identifiers that are discovered elsewhere.
+    """
     text = F.col("text")
     known = F.transform(
         "base",
@@ -123,7 +134,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     other = F.transform(
         free,
         lambda w: F.struct(
-            w["start"].alias("start"), w["value"].alias("value"), F.substring(w["before"], -CONTEXT, CONTEXT).alias("before"), F.lit(False).alias("known")
+            w["start"].alias("start"), w["value"].alias("value"), w["before"].alias("before"), F.lit(False).alias("known")
         ),
     )
     words = occurrences(docs, "_words", DIGIT_WORD, F.lit(True)).select("doc_id", F.explode(F.concat(known, other)).alias("w"))
@@ -135,9 +146,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         start.alias("start"),
         (start + F.length(value)).alias("end"),
         value.alias("value"),
-        _pattern_hash(F.split(context, r"\s+")).alias("pattern"),
+        F.when(context != "", _pattern_hash(F.split(context, r"\s+"))).alias("pattern"),
         F.col("w.known").alias("known"),
-    ).where((F.length("value") >= 4) & (context != ""))
+    ).where(F.length("value") >= 4)
 
 
 def _pattern_hash(pair: Column) -> Column:
@@ -159,7 +170,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     _candidates(known_by_form(read)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    often = candidates.groupBy("pattern").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
+    often = candidates.where("pattern is not null").groupBy("pattern").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
     often.select("pattern").write.parquet(f"{folder}/patterns")
     _places(read, spark.read.parquet(f"{folder}/patterns")).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")

@@ -135,6 +135,20 @@ def test_contexts_of_known_identifiers_reveal_new_ones(spark):
     assert clean[51] == "In the year 2024-25 of the code <id>."
 
 
+def test_discovered_identifiers_are_found_at_any_place(spark):
+    # Made-up members and codes, as above.
+    known = [(i, f"Our member contact +1 (017) 555-77{i:02d} is away") for i in range(8)]
+    new = [(50, "Our member contact QX-99812 is away"), (51, "In 2024 our member contact QX-99813 left")]
+    places = [(60, "QX-99812 left"), (61, "Code QX-99812"), (62, "Both QX-99812 and QX-99813."), (63, "By 1st contact QX-99813 QX-99812")]
+    # The pattern "room4 holder" holds a digit itself.
+    digits = [(70 + i, f"Ask room4 holder +1 (017) 555-66{i:02d} today") for i in range(4)] + [(80, "Ask room4 holder ZZ-1234 today")]
+    found = personal_data.find_personal_data(spark.createDataFrame(known + new + places + digits, "doc_id long, text string"))
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", personal_data.redact("text", "spans").alias("clean")).collect()}
+    assert clean[60] == "<id> left" and clean[61] == "Code <id>"
+    assert clean[62] == "Both <id> and <id>." and clean[63] == "By 1st contact <id> <id>"
+    assert clean[80] == "Ask room4 holder <id> today"
+
+
 def test_toxicity_learns_marked_words(spark):
     # Made-up insults "grobble" and "snark" mark the toxic rows.
     rows = [(f"plain words number{i} here {'grobble snark' if i % 3 == 0 else 'and more'}", int(i % 3 == 0)) for i in range(600)]
