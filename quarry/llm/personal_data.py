@@ -5,7 +5,8 @@ numbers. They seed a bootstrapped extraction of identifiers whose form is not kn
 the two words before a seed are a lexical pattern, a pattern is trusted when most places in the
 corpus where its words stand are followed by known identifiers, and trusted patterns make the
 digit-bearing words that follow them known as well, which can support further patterns. Patterns
-and identifiers thus form a graph that is scored in a few passes over small tables.
+and identifiers thus form a graph that is scored in passes over small tables until a pass finds
+nothing new.
 
 Offsets count characters from 0, ends are exclusive. NULL is read as an empty text and has no
 spans. Rows that share a ``doc_id`` (NULL included) share their discovered spans.
@@ -37,7 +38,6 @@ SPAN = "array<struct<start:long,end:long,value:string,before:string>>"
 
 LEAST_SEEDS = 3  # different identifiers that a pattern must be seen with
 LEAST_SHARE = 0.5  # of the pattern's places must be followed by known identifiers
-PASSES = 3
 CONTEXT = 80  # characters before an identifier that are searched for its pattern
 
 
@@ -162,6 +162,30 @@ def _places(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return pairs.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places"))
 
 
+def _known_values(rows: DataFrame, folder: str) -> DataFrame:
+    """Identifiers known by form or behind trusted patterns: ``value``.
+
+    Every pass writes only the identifiers that are new. More of them never make a pattern less
+    trusted, so the passes end when one adds none.
+    """
+    spark = rows.sparkSession
+    pairs = rows.groupBy("pattern", "places", "value").agg(F.count("*").alias("n"), F.count_if("known").alias("by_form"))
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    found, parts = spark.createDataFrame([], "value string"), []
+    while True:
+        marked = pairs.join(found.withColumn("_found", F.lit(True)), "value", "left")
+        hits = marked.withColumn("hits", F.when(F.col("_found"), F.col("n")).otherwise(F.col("by_form"))).where("hits > 0")
+        known = hits.groupBy("pattern", "places").agg(F.count("*").alias("seeds"), F.sum("hits").alias("hits"))
+        trusted = known.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("hits") >= LEAST_SHARE * F.col("places")))
+        behind = pairs.join(trusted.select("pattern"), "pattern", "left_semi").select("value").distinct()
+        parts.append(f"{folder}/found-{len(parts)}")
+        behind.join(found, "value", "left_anti").write.parquet(parts[-1])
+        if spark.read.parquet(parts[-1]).isEmpty():
+            return pairs.where("by_form > 0").select("value").union(found).distinct()
+        found = spark.read.parquet(*parts)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``spans`` (structs of ``start``, ``turn``, ``end``, ``kind``) to each row."""
     spark = docs.sparkSession
@@ -175,19 +199,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     _places(read, spark.read.parquet(f"{folder}/patterns")).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
-    rows = candidates.join(places, "pattern")
-    for turn in range(PASSES):
-        known = rows.where("known").groupBy("pattern").agg(
-            F.count_distinct("value").alias("seeds"), F.count("*").alias("hits"), F.first("places").alias("places")
-        )
-        trusted = known.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("hits") >= LEAST_SHARE * F.col("places")))
-        new = rows.join(trusted.select("pattern"), "pattern", "left_semi").select("value").distinct()
-        found = rows.join(new.withColumn("_new", F.lit(True)), "value", "left")
-        found.select(*rows.columns[:-2], (F.col("known") | F.coalesce("_new", F.lit(False))).alias("known"), "places").write.parquet(
-            f"{folder}/pass-{turn}"
-        )
-        rows = spark.read.parquet(f"{folder}/pass-{turn}")
-    values = rows.where("known").select("value").distinct()
+    values = _known_values(candidates.join(places, "pattern"), folder)
     span = F.struct("start", F.lit(KINDS.index(DISCOVERED)).alias("turn"), "end", F.lit(DISCOVERED).alias("kind"))
     discovered = (
         candidates.where(~F.col("known"))

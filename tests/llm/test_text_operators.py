@@ -149,6 +149,17 @@ def test_discovered_identifiers_are_found_at_any_place(spark):
     assert clean[80] == "Ask room4 holder <id> today"
 
 
+def test_chains_of_patterns_are_followed_to_their_end(spark):
+    # Made-up codes: each desk is trusted only for the codes that the desk before it has revealed.
+    texts = [f"Ask desk zero +1 (017) 555-77{i:02d} today" for i in range(3)]
+    desks = ["zero", "one", "two", "three", "four", "five"]
+    for n, desk in enumerate(desks):
+        texts += [f"Ask desk {desk} K{k}-100{i} today" for k in {max(0, n - 1), n} for i in range(3)]
+    found = personal_data.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    clean = [r.clean for r in found.select(personal_data.redact("text", "spans").alias("clean")).collect()]
+    assert len(clean) == len(texts) and all("<id>" in c or "<phone>" in c for c in clean)
+
+
 def test_toxicity_learns_marked_words(spark):
     # Made-up insults "grobble" and "snark" mark the toxic rows.
     rows = [(f"plain words number{i} here {'grobble snark' if i % 3 == 0 else 'and more'}", int(i % 3 == 0)) for i in range(600)]
