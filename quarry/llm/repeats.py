@@ -7,7 +7,8 @@ strings have equal anchors, wherever they stand.
 
 1. Texts give the anchors of all their strings; anchors found at a single place are dropped.
 2. The stretches of text around the remaining anchors are exchanged by anchor, equal stretches
-   once. Inside an anchor's group all strings are ordered, and equal neighbours are repeats.
+   once. Inside an anchor's group all strings are ordered, and equal neighbours are repeats. An
+   anchor with too many places for one group has its strings counted by hash over all tasks.
 3. Repeats go back to their texts, where their bytes are joined into runs and removed.
 
 Texts are read as UTF-8 bytes, NULL as empty; what is kept may begin or end inside a character.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, utf8_rows
@@ -75,14 +76,19 @@ def _stretches(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(least)))
 
 
-def repeated_in_group(stretches: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each distinct stretch, which of its strings occur more than once in the group."""
+def _strings(stretches: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all strings of the stretches in turn, and their number in each."""
     data = np.frombuffer(b"".join(stretches), np.uint8)
-    sizes = np.array([len(s) for s in stretches])
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    sizes = np.array([len(s) for s in stretches], np.int64)
     counts = sizes - length + 1
-    at = np.repeat(begins - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-    hashes = _hashes(data, length)[at]
+    begins = np.cumsum(sizes) - sizes
+    at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return _hashes(data, length)[at], counts
+
+
+def repeated_in_group(stretches: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each distinct stretch, which of its strings occur more than once in the group."""
+    hashes, counts = _strings(stretches, length)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     repeated = np.repeat(copies > 1, counts)
@@ -91,6 +97,26 @@ def repeated_in_group(stretches: list[bytes], copies: np.ndarray, length: int) -
     return np.split(repeated, np.cumsum(counts)[:-1])
 
 
+def repeated_by_count(distinct: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of distinct stretches as ``content``, ``first`` and ``count``, at any number per anchor."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 1000):
+                batch = whole.slice(begin, 1000)
+                hashes, counts = _strings(batch["piece"].to_pylist(), length)
+                rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+                at = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+                columns = [batch["content"].take(rows), batch["copies"].take(rows), pa.array(at), pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["content", "copies", "at", "string"])
+
+    found = distinct.select("content", "copies", "piece").mapInArrow(strings, "content long, copies long, at long, string long")
+    again = found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))
+    repeated = found.join(again, "string", "left_semi").select("content", "at", run.alias("run"))
+    return repeated.groupBy("content", "run").agg(F.min("at").alias("first"), F.count("*").alias("count")).drop("run")
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Strings that occur elsewhere: ``doc_id``, first ``start`` and number ``n`` of neighbours."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeats")
@@ -115,17 +141,21 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "anchor", "start", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    again = docs.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")
+    again = docs.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    # Around one place of an anchor stand fewer than 2 * length bytes.
+    again = again.select("anchor", (F.col("count") * 2 * length > GROUP_BYTES).alias("many"))
     parts = docs.mapInArrow(stretches, f"doc_id {kind}, anchor long, start long, n long").join(again, "anchor")
-    by_doc = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("parts"))
+    by_doc = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("anchor", "start", "n", "many")).alias("parts"))
     near = docs.join(by_doc, F.col("doc_id").eqNullSafe(F.col("_id")))
     piece = F.substring(F.col("bytes"), F.col("p.start").cast("int") + 1, (F.col("p.n") + length - 1).cast("int"))
     near = near.select("doc_id", F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("p"))
-    near = near.select("doc_id", "p.anchor", "p.start", "p.n", piece.alias("piece"))
+    near = near.select("doc_id", "p.anchor", "p.start", "p.n", "p.many", piece.alias("piece"))
     near.write.option("compression", "zstd").parquet(f"{folder}/near")  # neighbouring pieces overlap
     near = spark.read.parquet(f"{folder}/near").withColumn("content", F.xxhash64("anchor", "piece"))
 
-    distinct = near.groupBy("anchor", "content").agg(F.first("piece").alias("piece"), F.count("*").alias("copies"))
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "content").agg(F.first("piece").alias("piece"), F.count("*").alias("copies"))
+
     total = near.agg(F.coalesce(F.sum(F.col("n") + length), F.lit(0))).first()[0]
 
     def judge(table: pa.Table) -> pa.Table:
@@ -139,7 +169,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table({"content": pa.array(content, pa.int64()), "first": pa.array(first, pa.int64()), "count": pa.array(count, pa.int64())})
 
     groups = F.pmod(F.xxhash64("anchor"), F.lit(max(1, total // GROUP_BYTES)))
-    judged = distinct.groupBy(groups.alias("group")).applyInArrow(judge, "content long, first long, count long")
+    judged = distinct(near.where("not many")).groupBy(groups.alias("group")).applyInArrow(judge, "content long, first long, count long")
+    if not near.where("many").isEmpty():
+        judged = judged.union(repeated_by_count(distinct(near.where("many")), length))
     return near.join(judged, "content").select("doc_id", (F.col("start") + F.col("first")).alias("start"), F.col("count").alias("n"))
 
 
