@@ -20,16 +20,31 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.select_documents(docs, target).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id, or for rows without one a number made of the text, above usual ids."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    return docs.withColumn("_key", F.coalesce("doc_id", made))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    linked = near_duplicates.link_near_duplicates(docs)
-    return docs.join(linked.where("doc_id <> class_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, in one row.
+
+    Rows without an id are documents of their own; equal texts among them are one.
+    """
+    keyed = with_key(docs)
+    linked = near_duplicates.link_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = keyed.join(linked.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    if not keyed.groupBy("_key").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_key"])
+    return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
-    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    texts = keyed.select(F.col("_key").alias("doc_id"), "text")
+    found = contamination.find_contamination(texts, read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
