@@ -26,7 +26,7 @@ from quarry.llm.components import components
 from quarry.session import new_run_dir
 
 COSINE = 0.9
-RECALL = 0.98
+RECALL = 0.998
 BUCKET = 50  # vectors that a hash table's bucket holds on average
 BLOCK = 1024  # vectors of one bucket that are compared together
 GROUP_ROWS = 20_000  # rows of one task's group

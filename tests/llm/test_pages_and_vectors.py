@@ -75,3 +75,13 @@ def test_vectors_match_all_pairs(spark):
     expected = {i: (int(links[i].sum()) - 1, int(group[i])) for i in range(200)}
     assert found == {**expected, **{i: (0, i) for i, _ in odd}}
     assert embedding_duplicates.link_vectors(table.limit(0)).count() == 0
+
+
+def test_pairs_at_the_threshold_are_found_by_default(spark):
+    random = np.random.default_rng(11)
+    first, other = np.split(np.linalg.qr(random.normal(size=(3000, 64, 2)))[0], 2, axis=2)
+    second = 0.9001 * first + np.sqrt(1 - 0.9001**2) * other
+    vectors = np.concatenate([first, second])[:, :, 0].tolist()
+    table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
+    linked = embedding_duplicates.link_vectors(table).where("n_links > 0").count()
+    assert linked >= 0.995 * len(vectors)
