@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, contamination, embedding_duplicates, main_text, near_duplicates, personal_data, quality, repeats, toxicity, url_filter
+from quarry.llm import bpe, byte_bpe, collocations, contamination, embedding_duplicates, main_text, near_duplicates, personal_data, quality, repeats, spelling, toxicity, url_filter
 from quarry.session import read_table
 
 # Verdict, host and path prefix of the site rules.
@@ -20,6 +20,12 @@ URL_RULES = [
 # Labelled rows that the target model of the quality selection is counted on.
 TARGET_ROWS = 20_000
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# Runs of letters that the spelling variants are looked for in, and the rarest and shortest words taken.
+LETTER_RUN = r"[A-Za-z\u00C0-\u00FF]+"
+LEAST_COUNT, LEAST_LENGTH = 5, 6
+# One word in so many, told by its hash, loses a character: spelling errors of a known share.
+ERROR_SHARE = 199
 
 
 def tokenizer_file(name: str = WORD_VOCABULARY) -> str:
@@ -126,3 +132,39 @@ def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def byte_token_digests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document as bytes; returns token counts and digests of ids and bytes."""
+    spec = byte_bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY))
+    docs = read_table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), spec).alias("both"))
+    return docs.select(
+        "doc_id",
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, root and number of near words of every word of the documents, some with a spelling error.
+
+    The errors are drawn by a hash of document and word, so that variants exist in known places.
+    """
+    runs = read_table(spark, folder, "documents").select(
+        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTER_RUN), F.lit(0))).alias("run")
+    )
+    lower = F.when(F.col("run").rlike("[A-Z]"), F.translate("run", contamination.UPPER, contamination.LOWER)).otherwise(F.col("run"))
+    runs = runs.select("doc_id", lower.alias("run"))
+    drawn = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary"))
+    at = (F.col("drawn") % F.length("run")).cast("int")
+    short = F.concat(F.substring(F.col("run"), F.lit(1), at), F.substring(F.col("run"), at + 2, F.length("run")))
+    words = runs.withColumn("drawn", drawn).select(F.when(F.col("drawn") % ERROR_SHARE == 0, short).otherwise(F.col("run")).alias("word"))
+    counted = words.where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
+    found = spelling.group_variants(counted.where(F.col("n") >= LEAST_COUNT))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, of those that occur at least 100 times."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))

@@ -9,6 +9,7 @@ handled in chunks of about a megabyte to keep the arrays small.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,10 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = {"up": _powers(_BASE, 2 * CHUNK_BYTES), "down": _powers(_BASE_INVERSE, 2 * CHUNK_BYTES)}
+@lru_cache(maxsize=1)
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for texts of up to ``CHUNK_BYTES``, made when the first words are hashed."""
+    return _powers(_BASE, CHUNK_BYTES + 1), _powers(_BASE_INVERSE, CHUNK_BYTES + 1)
 
 
 def _word_hashes(data: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -83,7 +87,7 @@ def _word_hashes(data: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> tuple
     edges = np.flatnonzero(change)
     inside = kind[edges[:-1] + 1] > 0
     starts, ends = edges[:-1][inside], edges[1:][inside]
-    up, down = _POWERS["up"], _POWERS["down"]
+    up, down = _chunk_powers()
     if len(text) >= len(up):
         up, down = _powers(_BASE, len(text) + 1), _powers(_BASE_INVERSE, len(text) + 1)
     total = np.zeros(len(text) + 1, np.uint64)
