@@ -22,8 +22,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White-space separated pieces remembered by one task; the table starts afresh when it is full.
-REMEMBERED_PIECES = 500_000
+# Bytes of remembered pieces and ids in one task; the table starts afresh beyond them.
+REMEMBERED_BYTES = 48 << 20
+# Rough size of a remembered piece besides its characters and ids.
+ENTRY_BYTES = 150
 # Characters of text whose unseen pieces are encoded together.
 TOGETHER_CHARS = 1 << 21
 
@@ -83,6 +85,7 @@ class Encoder:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word: cut at forced boundaries, then merge all fragments at once."""
@@ -134,12 +137,14 @@ class Encoder:
         distinct = list({w for words in split for w in words})
         ids = dict(zip(distinct, self.encode_words(distinct))) if distinct else {}
         for piece, words in zip(pieces, split):
-            self.known[piece] = b"".join([ids[w] for w in words])
+            self.known[piece] = packed = b"".join([ids[w] for w in words])
+            self.size += len(piece) + len(packed) + ENTRY_BYTES
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of whole texts; marker tokens in a text keep their own ids."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
+            self.size = 0
         parts = [
             self.special_split.split(t) if any(s in t for s in self.special) else [t] for t in texts
         ]
@@ -170,34 +175,42 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def encode(text: Column, spec: str) -> Column:
-    """Token ids of ``text`` as ``array<int>``; NULL and empty texts give an empty array."""
+def _ids(column: pa.Array, spec: str) -> pa.ListArray:
+    encoder = _encoder(spec)
+    texts, packed, size = [], [], 0
+    for text in column:
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size > TOGETHER_CHARS:
+            packed += encoder.encode(texts)
+            texts, size = [], 0
+    packed += encoder.encode(texts)
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    flat = np.frombuffer(b"".join(packed), np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+
+
+def _texts(ids: pa.ListArray, spec: str) -> pa.Array:
+    tokens = _tokens(spec).take(ids.flatten())
+    ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " ").cast(pa.string())
 
-    @F.arrow_udf("array<int>")
-    def ids(column: pa.Array) -> pa.Array:
-        encoder = _encoder(spec)
-        texts, packed, size = [], [], 0
-        for text in column:
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size > TOGETHER_CHARS:
-                packed += encoder.encode(texts)
-                texts, size = [], 0
-        packed += encoder.encode(texts)
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-        flat = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
-    return ids(text)
+def encode(text: Column, spec: str) -> Column:
+    """Token ids of ``text`` as ``array<int>``; NULL and empty texts give an empty array."""
+    return F.arrow_udf(lambda column: _ids(column, spec), "array<int>")(text)
 
 
 def decode(ids: Column, spec: str) -> Column:
     """Text of token ids: the tokens joined by one space, markers included."""
+    return F.arrow_udf(lambda column: _texts(column, spec), "string")(ids)
+
+
+def round_trip(text: Column, spec: str) -> Column:
+    """Token ``ids`` of ``text`` and the text ``decoded`` from them, each text encoded once."""
 
-    @F.arrow_udf("string")
-    def text(column: pa.Array) -> pa.Array:
-        tokens = _tokens(spec).take(column.flatten())
-        ends = np.cumsum([0, *pc.list_value_length(column).fill_null(0).to_numpy()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " ").cast(pa.string())
+    def both(column: pa.Array) -> pa.Array:
+        ids = _ids(column, spec)
+        return pa.StructArray.from_arrays([ids, _texts(ids, spec)], ["ids", "decoded"])
 
-    return text(ids)
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(text)
