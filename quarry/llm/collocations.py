@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import quotient_filter as qf
+from quarry.llm.saved import save_beside
 from quarry.operators.warehouse import assign_serial
 from quarry.session import new_run_dir
 
 UNKNOWN = "und"
 LONGEST = 5
-CHUNK_BYTES = 4 << 20  # of text whose words share one dictionary
+CHUNK_BYTES = 2 << 20  # of text whose words share one dictionary
 SHARD_WORDS = 2_000_000  # places counted in one filter
 SLICE_WORDS = 8_000_000  # words of the corpus for each slice
 BITMAP_BITS = 26
@@ -182,9 +183,7 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, Da
     counted.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     langs = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    often = assign_serial(words.where(F.col("n") >= least), "id")
-    often.write.parquet(f"{folder}/often")
-    often = spark.read.parquet(f"{folder}/often")
+    often = save_beside(assign_serial(words.where(F.col("n") >= least), "id"), f"{folder}/often")
     with_word_ids(chunks, often.select("lang", "word", F.col("id").cast("int").alias("id"))).write.option("compression", "zstd").parquet(f"{folder}/coded")
     coded = spark.read.parquet(f"{folder}/coded")
 
