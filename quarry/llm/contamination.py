@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from quarry.llm.saved import save_beside
 from quarry.session import new_run_dir
 
 WINDOW = 10
@@ -54,7 +55,7 @@ def _grams(df: DataFrame, k: int) -> tuple[DataFrame, str]:
 def fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
     """Replace the column ``words`` by ``prints``: the least hashes of windows of each length."""
     kept = df.columns
-    df = df.withColumn("_h", F.transform("words", lambda w: F.xxhash64(w)))
+    df = df.withColumn("_h", F.transform("words", lambda w: F.xxhash64(w))).withColumn("_size", F.size("words"))
     found = []
     for length in lengths:
         gram = min(GRAM, length)
@@ -64,7 +65,9 @@ def fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
             step = min(span, want - span)
             df = _paired(df, f"_least{length}_{span + step}", name, name, step, F.least)
             span, name = span + step, f"_least{length}_{span + step}"
-        found.append(F.array_distinct(name))
+        # Places after the last full window hold hashes of fewer words.
+        df = df.withColumn(f"_own{length}", F.slice(name, F.lit(1), F.greatest(F.col("_size") - length + 1, F.lit(0))))
+        found.append(F.array_distinct(f"_own{length}"))
     return df.select(*[c for c in kept if c != "words"], F.concat(*found).alias("prints"))
 
 
@@ -102,8 +105,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         wanted = wanted.union(more)
     wanted = wanted.select(F.explode("prints").alias("print")).distinct()
     hits = prints.select("doc_id", F.explode("prints").alias("print")).join(wanted, "print", "left_semi")
-    hits.select("doc_id").distinct().write.parquet(f"{folder}/hits")
-    suspects = docs.join(spark.read.parquet(f"{folder}/hits").withColumnRenamed("doc_id", "_hit"), F.col("doc_id").eqNullSafe(F.col("_hit")), "left_semi")
+    hits = save_beside(hits.select(F.col("doc_id").alias("_hit")).distinct(), f"{folder}/hits")
+    suspects = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_semi")
 
     # Extend the hits: every window of a suspect document against the items' windows.
     spans = suspects.select("doc_id", words(F.col("text")).alias("all"))
