@@ -36,13 +36,12 @@ def tokenizer_file(name: str = WORD_VOCABULARY) -> str:
 def token_digests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; returns token counts and digests of ids and text."""
     spec = bpe.read_vocabulary(tokenizer_file())
-    docs = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    both = docs.withColumn("decoded", bpe.decode(F.col("ids"), spec))
-    return both.select(
+    docs = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), spec).alias("both"))
+    return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

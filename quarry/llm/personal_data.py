@@ -4,9 +4,12 @@ Four kinds are known by their form: e-mail addresses, IPv4 addresses, card numbe
 numbers. They seed a bootstrapped extraction of identifiers whose form is not known beforehand:
 the two words before a seed are a lexical pattern, a pattern is trusted when most places in the
 corpus where its words stand are followed by known identifiers, and trusted patterns make the
-digit-bearing words that follow them known as well, which can support further patterns. Patterns
-and identifiers thus form a graph that is scored in passes over small tables until a pass finds
-nothing new.
+digit-bearing words that follow them known as well, which can support further patterns. A word only
+counts as an identifier if it stands behind trusted patterns at least as often as behind other words,
+and a plain number only if more often, so a year that once follows such a pattern stays a year. Patterns and identifiers thus form a graph that is scored in
+passes over small tables until a pass finds nothing new.
+
+Words of fewer than ``LEAST_LENGTH`` characters are no identifiers to be discovered.
 
 Offsets count characters from 0, ends are exclusive. NULL is read as an empty text and has no
 spans. Rows that share a ``doc_id`` (NULL included) share their discovered spans.
@@ -17,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.saved import save_beside
 from quarry.session import new_run_dir
 
 # The kinds known by form, in the order in which spans of equal start are listed, and then the
@@ -38,6 +42,7 @@ SPAN = "array<struct<start:long,end:long,value:string,before:string>>"
 
 LEAST_SEEDS = 3  # different identifiers that a pattern must be seen with
 LEAST_SHARE = 0.5  # of the pattern's places must be followed by known identifiers
+LEAST_LENGTH = 4  # of a discovered identifier
 CONTEXT = 80  # characters before an identifier that are searched for its pattern
 
 
@@ -118,7 +123,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """Known spans, and digit-bearing words outside them, each with the pattern before it.
 
     The pattern is NULL where fewer than two words stand before; such places can still hold
-    identifiers that are discovered elsewhere.
+    identifiers that are discovered elsewhere. It is ``plain`` if its words hold no digits: only such
+    words tell what the value is when it is no identifier.
     """
     text = F.col("text")
     known = F.transform(
@@ -147,8 +153,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         (start + F.length(value)).alias("end"),
         value.alias("value"),
         F.when(context != "", _pattern_hash(F.split(context, r"\s+"))).alias("pattern"),
+        (~context.rlike("[0-9]") & (context != "")).alias("plain"),
         F.col("w.known").alias("known"),
-    ).where(F.length("value") >= 4)
+    ).where(F.length("value") >= LEAST_LENGTH)
 
 
 def _pattern_hash(pair: Column) -> Column:
@@ -162,30 +169,50 @@ def _places(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return pairs.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places"))
 
 
-def _known_values(rows: DataFrame, folder: str) -> DataFrame:
-    """Identifiers known by form or behind trusted patterns: ``value``.
+def _trust(pairs: DataFrame, totals: DataFrame, places: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Trusted patterns (``pattern``) and the identifiers they make known (``value``).
 
-    Every pass writes only the identifiers that are new. More of them never make a pattern less
-    trusted, so the passes end when one adds none.
+    ``pairs`` counts each pattern with each value, ``totals`` the places of each value behind plain
+    patterns and ``places`` those of each pattern. Every pass writes only the identifiers that are new. More of them never
+    make a pattern less trusted, nor more patterns an identifier, so the passes end when one adds none.
     """
-    spark = rows.sparkSession
-    pairs = rows.groupBy("pattern", "places", "value").agg(F.count("*").alias("n"), F.count_if("known").alias("by_form"))
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    spark = pairs.sparkSession
+    pairs = pairs.join(places, "pattern")
     found, parts = spark.createDataFrame([], "value string"), []
     while True:
         marked = pairs.join(found.withColumn("_found", F.lit(True)), "value", "left")
         hits = marked.withColumn("hits", F.when(F.col("_found"), F.col("n")).otherwise(F.col("by_form"))).where("hits > 0")
         known = hits.groupBy("pattern", "places").agg(F.count("*").alias("seeds"), F.sum("hits").alias("hits"))
-        trusted = known.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("hits") >= LEAST_SHARE * F.col("places")))
-        behind = pairs.join(trusted.select("pattern"), "pattern", "left_semi").select("value").distinct()
+        trusted = known.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("hits") >= LEAST_SHARE * F.col("places"))).select("pattern")
+        behind = pairs.join(trusted, "pattern", "left_semi").groupBy("value").agg(F.sum("n").alias("behind"), F.sum("plain").alias("plain"))
+        elsewhere = F.col("total") - F.col("plain") + F.when(F.col("value").rlike("^[0-9]+$"), 1).otherwise(0)
+        sure = behind.join(totals, "value").where(F.col("behind") >= elsewhere).select("value")
         parts.append(f"{folder}/found-{len(parts)}")
-        behind.join(found, "value", "left_anti").write.parquet(parts[-1])
+        sure.join(found, "value", "left_anti").write.parquet(parts[-1])
         if spark.read.parquet(parts[-1]).isEmpty():
-            return pairs.where("by_form > 0").select("value").union(found).distinct()
+            return trusted, found
         found = spark.read.parquet(*parts)
 
 
+def _known_values(read: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
+    """Identifiers known by form or behind trusted patterns: ``value``.
+
+    The places of a pattern that digit-bearing words follow are never more than all its places, so a
+    first run over those finds every pattern that can be trusted; only their words are then counted
+    in the whole corpus.
+    """
+    spark = read.sparkSession
+    counts = [F.count("*").alias("n"), F.count_if("known").alias("by_form"), F.count_if("plain").alias("plain")]
+    candidates.groupBy("pattern", "value").agg(*counts).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    totals = pairs.groupBy("value").agg(F.sum("plain").alias("total"))
+    pairs, by_form = pairs.where("pattern is not null"), pairs.where("by_form > 0").select("value")
+    possible, _ = _trust(pairs, totals, pairs.groupBy("pattern").agg(F.sum("n").alias("places")), f"{folder}/possible")
+    _places(read, save_beside(possible, f"{folder}/patterns")).write.parquet(f"{folder}/places")
+    _, found = _trust(pairs, totals, spark.read.parquet(f"{folder}/places"), f"{folder}/sure")
+    return by_form.union(found).distinct()
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``spans`` (structs of ``start``, ``turn``, ``end``, ``kind``) to each row."""
     spark = docs.sparkSession
@@ -194,12 +221,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     _candidates(known_by_form(read)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    often = candidates.where("pattern is not null").groupBy("pattern").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
-    often.select("pattern").write.parquet(f"{folder}/patterns")
-    _places(read, spark.read.parquet(f"{folder}/patterns")).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-
-    values = _known_values(candidates.join(places, "pattern"), folder)
+    values = _known_values(read, candidates, folder)
     span = F.struct("start", F.lit(KINDS.index(DISCOVERED)).alias("turn"), "end", F.lit(DISCOVERED).alias("kind"))
     discovered = (
         candidates.where(~F.col("known"))
@@ -207,6 +229,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_set(span).alias("_more"))
     )
+    discovered = save_beside(discovered, f"{folder}/discovered")
     based = known_by_form(read).join(discovered, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     spans = F.when(F.col("_more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "_more")))
     return based.withColumn("spans", spans).drop("_id", "_more")

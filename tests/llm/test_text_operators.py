@@ -135,6 +135,24 @@ def test_contexts_of_known_identifiers_reveal_new_ones(spark):
     assert clean[51] == "In the year 2024-25 of the code <id>."
 
 
+def test_a_year_behind_a_trusted_pattern_stays_a_year(spark):
+    # Made-up members and numbers.
+    known = [(i, f"Our member contact +1 (017) 555-77{i:02d} is away") for i in range(8)]
+    years = [(50, "Our member contact 2024 is away"), (51, "The treaty of 2024 was signed"), (52, "In 2024 it rained")]
+    found = personal_data.find_personal_data(spark.createDataFrame(known + years, "doc_id long, text string"))
+    assert found.where("doc_id >= 50 and size(spans) > 0").count() == 0
+    assert found.where("doc_id < 50 and size(spans) = 1").count() == 8
+
+
+def test_texts_that_end_like_an_item_are_not_suspected(spark):
+    item = " ".join(f"item{i}" for i in range(14))
+    texts = ["some own words and then item13", "other words item12 item13", item, "x " + item[7:]]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    prints = contamination.fingerprints(df.select("text", contamination.words(F.col("text")).alias("words")), [10])
+    sizes = {r.text: len(r.prints) for r in prints.collect()}
+    assert sizes[texts[0]] == sizes[texts[1]] == 0 and sizes[item] > 0 and sizes[texts[3]] > 0
+
+
 def test_discovered_identifiers_are_found_at_any_place(spark):
     # Made-up members and codes, as above.
     known = [(i, f"Our member contact +1 (017) 555-77{i:02d} is away") for i in range(8)]
