@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, contamination, jobs, near_duplicates, personal_data, quality
+from quarry.llm.saved import save_beside
 from quarry.session import new_run_dir, read_table
 
 
@@ -33,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keyed = with_key(docs)
     linked = near_duplicates.link_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    kept = keyed.join(linked.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    copies = linked.where("doc_id <> class_id").select(F.col("doc_id").alias("_key"))
+    kept = keyed.join(save_beside(copies, f"{new_run_dir(spark, 'copies')}/ids"), "_key", "left_anti")
     if not keyed.groupBy("_key").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["_key"])
     return kept.select(docs.columns)
@@ -44,7 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     keyed = with_key(docs)
     texts = keyed.select(F.col("_key").alias("doc_id"), "text")
     found = contamination.find_contamination(texts, read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    hit = save_beside(found.where("n_hit > 0").select(F.col("doc_id").alias("_key")), f"{new_run_dir(spark, 'hit')}/ids")
+    return keyed.join(hit, "_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
