@@ -198,8 +198,9 @@ def _known_values(read: DataFrame, candidates: DataFrame, folder: str) -> DataFr
     """Identifiers known by form or behind trusted patterns: ``value``.
 
     The places of a pattern that digit-bearing words follow are never more than all its places, so a
-    first run over those finds every pattern that can be trusted; only their words are then counted
-    in the whole corpus.
+    first run over those finds every pattern that can be trusted. Their words are then counted, first
+    in the texts that can hold an e-mail address or a phone number: a pattern that stands there too
+    often already cannot be trusted. All places in the corpus are counted for the rest.
     """
     spark = read.sparkSession
     counts = [F.count("*").alias("n"), F.count_if("known").alias("by_form"), F.count_if("plain").alias("plain")]
@@ -207,8 +208,13 @@ def _known_values(read: DataFrame, candidates: DataFrame, folder: str) -> DataFr
     pairs = spark.read.parquet(f"{folder}/pairs")
     totals = pairs.groupBy("value").agg(F.sum("plain").alias("total"))
     pairs, by_form = pairs.where("pattern is not null"), pairs.where("by_form > 0").select("value")
-    possible, _ = _trust(pairs, totals, pairs.groupBy("pattern").agg(F.sum("n").alias("places")), f"{folder}/possible")
-    _places(read, save_beside(possible, f"{folder}/patterns")).write.parquet(f"{folder}/places")
+    seen = pairs.groupBy("pattern").agg(F.sum("n").alias("places"))
+    possible, _ = _trust(pairs, totals, seen, f"{folder}/possible")
+    most = save_beside(seen.join(possible, "pattern").select("pattern", (F.col("places") / LEAST_SHARE).alias("most")), f"{folder}/most")
+    likely = read.where(F.col("text").contains(NEEDS["email"]) | F.col("text").contains(NEEDS["phone"]))
+    often = _places(likely, most).join(most, "pattern").where("places > most").select("pattern")
+    rest = save_beside(most.join(often, "pattern", "left_anti").select("pattern"), f"{folder}/patterns")
+    _places(read, rest).write.parquet(f"{folder}/places")
     _, found = _trust(pairs, totals, spark.read.parquet(f"{folder}/places"), f"{folder}/sure")
     return by_form.union(found).distinct()
 
