@@ -40,27 +40,22 @@ def first_artist(col: Column | str) -> Column:
     return F.when(is_list, F.get(items, 0)).otherwise(c)
 
 
-# A featuring word standing alone: feat, featuring, ft (each with optional dot) or with,
-# any case, with white space on both sides. The leftmost one splits the credit.
-FEATURING_WORD = r"(?i)\s(?:feat\.?|featuring|ft\.?|with)\s"
+# A featuring word standing alone: feat, featuring, ft (each with optional dot) or with, any case,
+# with other text before it and white space on both sides. The leftmost one splits the credit.
+_TEXT = _WS.replace("[", "[^", 1)
+CREDIT = rf"(?is)^({_WS}*{_TEXT}.*?){_WS}(?:feat\.?|featuring|ft\.?|with){_WS}(.*)$"
 
 
 def split_credit(col: Column | str) -> tuple[Column, Column]:
     """Split a chart credit into (main artist, featured artist) at the leftmost featuring word.
 
-    The credit is trimmed first, so a padded ``Ft. Lauder Kids`` is not split at its start.
-
     Both parts are trimmed; an empty featured part is NULL. Without a featuring word the main
-    artist is the trimmed credit and the featured artist NULL. ``Craftwerk Lane``,
-    ``Withers & Sons`` and ``A & B`` are not split.
+    artist is the trimmed credit and the featured artist NULL. A word that begins the credit,
+    padded or not, belongs to the name.
     """
-    c = strip_ws(_c(col))
-    has_word = c.rlike(FEATURING_WORD)
-    before = F.regexp_extract(c, r"(?is)^(.*?)\s(?:feat\.?|featuring|ft\.?|with)\s", 1)
-    after = F.regexp_extract(c, r"(?is)^.*?\s(?:feat\.?|featuring|ft\.?|with)\s(.*)$", 1)
-    main = F.when(has_word, strip_ws(before)).otherwise(c)
-    feat = F.when(has_word, F.nullif(strip_ws(after), F.lit("")))
-    return main, feat
+    c = _c(col)
+    main = F.when(c.rlike(CREDIT), strip_ws(F.regexp_extract(c, CREDIT, 1))).otherwise(strip_ws(c))
+    return main, F.nullif(strip_ws(F.regexp_extract(c, CREDIT, 2)), F.lit(""))
 
 
 def token_sort(col: Column | str) -> Column:

@@ -115,9 +115,9 @@ NULL_OUTLIERS_ZSCORE_SQL = _zscore_sql()
 
 
 def infer_column_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn vaccination report text columns into timestamp or double when every value parses."""
-    df = read_table(spark, folder, "vaccination_reports")
-    return infer_types(df).select("country", "iso_code", "region", "date")
+    """Vaccination reports with each text column turned into timestamp or double when every value
+    parses; number columns stay as they are."""
+    return infer_types(read_table(spark, folder, "vaccination_reports"))
 
 
 def clean_case_reports_job(spark: SparkSession, folder: str) -> DataFrame:

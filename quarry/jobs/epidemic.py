@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day
 from quarry.jobs.sqltext import current_reports_sql
-from quarry.operators.codes import attach_country_code
 from quarry.operators.timeseries import (
     current_reports,
     epidemic_features,
@@ -17,6 +16,7 @@ from quarry.operators.timeseries import (
     with_per_million,
     with_window_features,
 )
+from quarry.plans.totals import coded_reports, national_totals
 from quarry.session import read_table
 
 _CUR = current_reports_sql()
@@ -161,20 +161,9 @@ def forward_fill_report_dates_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def country_daily_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    """National daily series: current sub-national counts summed per country code and day.
-
-    Current rows are unique per place and day, so counting rows counts distinct places.
-    """
-    cur = current_reports(read_table(spark, folder, "case_reports"))
-    coded = attach_country_code(cur, read_table(spark, folder, "place_aliases"))
-    coded = coded.filter(F.col("country_code").isNotNull())
-    return coded.groupBy(F.col("country_code").alias("iso_code"), "date").agg(
-        F.count("uid").alias("places"),
-        F.sum("confirmed").alias("confirmed"),
-        F.sum("deaths").alias("deaths"),
-        F.sum("recovered").alias("recovered"),
-        F.sum("active").alias("active"),
-    )
+    """National daily series: current sub-national counts summed per country code and day."""
+    coded = coded_reports(read_table(spark, folder, "case_reports"), read_table(spark, folder, "place_aliases"))
+    return national_totals(coded).withColumnRenamed("country_code", "iso_code")
 
 
 def _code_sql(code: str, name: str) -> str:

@@ -21,6 +21,7 @@ from quarry.plans.music import (
     CHART_SCHEMA,
     STATS_SCHEMA,
     chart_features,
+    chart_runs,
     clean_charts,
     clean_stats,
     listening_features,
@@ -353,16 +354,10 @@ def fuzzy_match_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def _credit_sql(credit: str) -> tuple[str, str]:
     from quarry.jobs.sqltext import trim_sql
 
-    c = trim_sql(credit)
-    word = r"\s(?:feat\.?|featuring|ft\.?|with)\s"
-    main = (
-        f"CASE WHEN regexp_matches({c}, '(?i){word}') "
-        f"THEN {trim_sql(f'regexp_extract({c}, $$(?is)^(.*?){word}$$, 1)')} ELSE {c} END"
-    )
-    feat = (
-        f"CASE WHEN regexp_matches({c}, '(?i){word}') "
-        f"THEN nullif({trim_sql(f'regexp_extract({c}, $$(?is)^.*?{word}(.*)$$, 1)')}, '') END"
-    )
+    split = r"'(?is)^([\s\p{Z}]*[^\s\p{Z}].*?)[\s\p{Z}](?:feat\.?|featuring|ft\.?|with)[\s\p{Z}](.*)$'"
+    found = f"regexp_matches({credit}, {split})"
+    main = f"CASE WHEN {found} THEN {trim_sql(f'regexp_extract({credit}, {split}, 1)')} ELSE {trim_sql(credit)} END"
+    feat = f"CASE WHEN {found} THEN nullif({trim_sql(f'regexp_extract({credit}, {split}, 2)')}, '') END"
     return main, feat
 
 
@@ -404,3 +399,24 @@ SELECT title, artist, lastfm_play_count, lastfm_listeners,
   round_even(100 * (0.6 * lp / mp + 0.4 * ll / ml) * 100, 0) / 100 AS popularity_score
 FROM l, m
 """
+
+
+def chart_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every track's uninterrupted runs on each chart: weeks, dates and best rank; a run above 1 is
+    a re-entry. Weeks that the whole chart lacks end no run."""
+    return chart_runs(clean_charts(_charts(spark, folder)))
+
+
+CHART_RUNS_SQL = f"""
+WITH c AS ({CLEAN_CHART_ROWS_SQL}),
+weeks AS (SELECT *, row_number() OVER (PARTITION BY chart_name ORDER BY chart_date) AS week
+  FROM (SELECT DISTINCT chart_name, chart_date FROM c)),
+held AS (SELECT c.chart_name, title, artist_main, c.chart_date, week, min(rank) AS rank
+  FROM c JOIN weeks w ON c.chart_name IS NOT DISTINCT FROM w.chart_name AND c.chart_date = w.chart_date
+  GROUP BY ALL),
+runs AS (SELECT *, week - row_number() OVER (PARTITION BY chart_name, title, artist_main ORDER BY week) AS part FROM held)
+SELECT chart_name, title, artist_main,
+  row_number() OVER (PARTITION BY chart_name, title, artist_main ORDER BY min(chart_date)) AS run,
+  min(chart_date) AS first_date, max(chart_date) AS last_date, count(*) AS weeks, min(rank) AS best_rank
+FROM runs GROUP BY chart_name, title, artist_main, part
+"""

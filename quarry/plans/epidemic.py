@@ -82,8 +82,8 @@ def _dated_and_coded(df: DataFrame, aliases: DataFrame, date_text: str) -> tuple
 def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) -> Load:
     """National daily case totals from sub-national reports.
 
-    Each place-day keeps its latest restatement (rows without a place id each count); counts
-    are summed per code and day; rates are fractions of confirmed cases; per-million values
+    Exact repeats count once. Each place-day keeps its latest restatement (different rows without
+    a place id each count); counts are summed per code and day; rates are fractions of confirmed cases; per-million values
     use the country population; doubling time compares with the code's previous day. Values
     that overflow the contract quarantine their row.
     """
@@ -91,7 +91,7 @@ def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) ->
     placed = ok.filter(F.col("uid").isNotNull())
     order = [c for c in RESTATEMENT_ORDER + TIE_BREAKS if c in placed.columns]
     current = latest_per_key(placed, ["uid", "date"], order).unionByName(
-        ok.filter(F.col("uid").isNull())
+        ok.filter(F.col("uid").isNull()).dropDuplicates()
     )
     daily = current.groupBy("country_code", "date").agg(
         F.sum("confirmed").alias("confirmed_cases"),
@@ -114,10 +114,14 @@ def build_cases(reports: DataFrame, aliases: DataFrame, countries: DataFrame) ->
         }
     )
     accepted, overflow = split_by_contract(featured, CONTRACTS["covid_cases"])
-    quarantined = bad.select(
-        "country_code", "date", F.col("failed_rules")
-    ).unionByName(overflow.select("country_code", "date", "failed_rules"))
-    return Load(unique_ids(accepted.drop("id"), "id"), quarantined)
+    return Load(unique_ids(accepted.drop("id"), "id"), _held_back(bad, overflow))
+
+
+def _held_back(raw: DataFrame, totals: DataFrame) -> DataFrame:
+    """Rows held back, raw reports with all their columns, so that they can be repaired."""
+    values = [c for c in totals.columns if c not in ("country_code", "date", "failed_rules")]
+    national = totals.select("country_code", "date", "failed_rules", F.to_json(F.struct(*values)).alias("totals"))
+    return raw.unionByName(national, allowMissingColumns=True)
 
 
 def _national(
@@ -138,10 +142,7 @@ def _national(
     cols = {out: F.round(ratio(src, "_population") * factor, places) for out, (src, factor, places) in scaled.items()}
     cols.update({c: F.round(F.col(c), places) for c, places in means.items()})
     accepted, overflow = split_by_contract(daily.withColumns(cols), CONTRACTS[contract])
-    quarantined = bad.select("country_code", "date", "failed_rules").unionByName(
-        overflow.select("country_code", "date", "failed_rules")
-    )
-    return Load(unique_ids(accepted.drop("id"), "id"), quarantined)
+    return Load(unique_ids(accepted.drop("id"), "id"), _held_back(bad, overflow))
 
 
 def build_vaccinations(reports: DataFrame, aliases: DataFrame, countries: DataFrame) -> Load:

@@ -8,7 +8,7 @@ never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,30 @@ def clean_charts(raw: DataFrame) -> DataFrame:
     )
 
 
+def chart_runs(charts: DataFrame) -> DataFrame:
+    """Unbroken runs of each track on each chart, from cleaned chart rows.
+
+    Weeks are numbered in each chart's own calendar, so a week that was never fetched does not
+    interrupt anything. Within a run, week numbers and the track's own row numbers rise together,
+    so their difference names the run. No window holds more than one chart's weeks or one track.
+    """
+    track = ["chart_name", "title", "artist_main"]
+    calendar = charts.select("chart_name", "chart_date").distinct()
+    calendar = calendar.withColumn("week", F.row_number().over(Window.partitionBy("chart_name").orderBy("chart_date")))
+    calendar = calendar.select(F.col("chart_name").alias("_chart"), F.col("chart_date").alias("_date"), "week")
+    held = charts.groupBy(*track, "chart_date").agg(F.min("rank").alias("rank"))
+    numbered = held.join(calendar, F.col("chart_name").eqNullSafe(F.col("_chart")) & (F.col("chart_date") == F.col("_date")))
+    part = F.col("week") - F.row_number().over(Window.partitionBy(*track).orderBy("week"))
+    runs = numbered.withColumn("part", part).groupBy(*track, "part").agg(
+        F.min("chart_date").alias("first_date"),
+        F.max("chart_date").alias("last_date"),
+        F.count("*").alias("weeks"),
+        F.min("rank").alias("best_rank"),
+    )
+    run = F.row_number().over(Window.partitionBy(*track).orderBy("first_date")).cast("long")
+    return runs.select(*track, run.alias("run"), "first_date", "last_date", "weeks", "best_rank")
+
+
 def chart_features(charts: DataFrame) -> DataFrame:
     """Chart velocity (rank change, negative is a climb), longevity, peak ratio and decade.
 

@@ -41,6 +41,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     return spark.read.schema(schema).options(**opts).option("sep", sep).option("mode", "FAILFAST").csv(path)
 
 
+def read_csv_as_text(spark: SparkSession, path: str, sep: str = ",", infer: bool = False) -> DataFrame:
+    """Read CSV files by their own header, all columns as text or, on request, as inferred types.
+
+    Empty text and NULL stay apart, as in ``read_csv``.
+    """
+    opts = _CSV_OPTIONS | {"emptyValue": "", "nullValue": "\u0000", "inferSchema": str(infer).lower(), "mode": "FAILFAST"}
+    return spark.read.options(**opts).option("sep", sep).csv(path)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write JSON records, one object per row, NULL fields written as null."""
     (
@@ -183,7 +192,7 @@ def read_any(spark: SparkSession, source, schema: T.StructType | None = None, ro
         low = source.lower().rstrip("/")
         if low.endswith(".csv"):
             if schema is None:
-                return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(source)
+                return read_csv_as_text(spark, source, infer=True)
             return read_csv(spark, source, schema)
         if low.endswith(".json"):
             reader = spark.read.option("multiLine", "true")

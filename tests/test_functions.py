@@ -37,37 +37,33 @@ def test_strip_removes_tabs_and_unicode_spaces(spark):
 
 
 def test_normalise_cases(spark):
-    values = ["can't wait?", "Ki-Lo", "Senora", "Señora!", "Copper Lanterns", "x__y", None]
-    assert one_col(spark, values, normalise) == [
-        "can t wait", "ki lo", "senora", "señora", "copper lanterns", "x__y", None,
-    ]
+    values = ["  Tide--Tables (Part 2) ", "ÉTÉ_99", "灯台: 月", "?!", "", None]
+    assert one_col(spark, values, normalise) == ["tide tables part 2", "été_99", "灯台 月", "", "", None]
 
 
 def test_first_artist_of_list_literals(spark):
-    values = ["['Odo Brandt', 'Nils Ferro']", "['Mirelle Vance']", '["Rain O\'Dell", \'Pax\']', "Mirelle", "[]"]
-    got = one_col(spark, values, lambda c: normalise(first_artist(c)))
-    assert got == ["odo brandt", "mirelle vance", "rain o dell", "mirelle", None]
+    values = ["['Tove', 'Ama']", '["D\'Arc Lines"]', " ['Ama']", "Tove & Ama", "['Tove, the Elder', 'Ama']", "[]", None]
+    got = one_col(spark, values, first_artist)
+    assert got == ["Tove", "D'Arc Lines", "Ama", "Tove & Ama", "Tove, the Elder", None, None]
 
 
-# Made-up chart credits covering every featuring word and look-alike band names.
+# Made-up chart credits: white space of any script, a word at either end, two words, look-alikes.
 @pytest.mark.parametrize(
     "credit,main,feat",
     [
-        ("Mirelle Vance", "Mirelle Vance", None),
-        ("Odo Brandt feat. Nils 7 Ferro", "Odo Brandt", "Nils 7 Ferro"),
-        ("Quill & Thorn ft. Pax", "Quill & Thorn", "Pax"),
-        ("Pax Featuring Odo", "Pax", "Odo"),
-        ("DJ Kai33 with Mira Adeyemi", "DJ Kai33", "Mira Adeyemi"),
-        ("Sable Nakamura Feat. Sable Moravec ", "Sable Nakamura", "Sable Moravec"),
-        ("Pax FT Odo feat. Nils", "Pax", "Odo feat. Nils"),
-        ("Softwood Choir", "Softwood Choir", None),
-        ("Craftwerk Lane", "Craftwerk Lane", None),
-        ("Withers & Sons", "Withers & Sons", None),
-        ("Ft. Lauder Kids", "Ft. Lauder Kids", None),
-        (" Ft. Lauder Kids", "Ft. Lauder Kids", None),
-        ("Odo & Pax", "Odo & Pax", None),
-        ("Odo x Pax", "Odo x Pax", None),
-        ("Odo feat. ", "Odo feat.", None),
+        ("Lumen Archive", "Lumen Archive", None),
+        ("Lumen Archive\u00a0feat.\u00a0Tove", "Lumen Archive", "Tove"),
+        ("灯台\u3000ft\u3000月", "灯台", "月"),
+        ("\tLumen\twith\tTove\t", "Lumen", "Tove"),
+        ("Lumen FEATURING Tove with Ama", "Lumen", "Tove with Ama"),
+        ("Lumen feat. ", "Lumen", None),
+        ("Lumen feat.", "Lumen feat.", None),
+        ("With Open Doors", "With Open Doors", None),
+        ("\u00a0With Open Doors", "With Open Doors", None),
+        ("With Open Doors ft. Ama", "With Open Doors", "Ama"),
+        ("Swift Feather", "Swift Feather", None),
+        ("Lumen (feat. Tove)", "Lumen (feat. Tove)", None),
+        ("  ", "", None),
         (None, None, None),
     ],
 )

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from quarry.plans.music import chart_features, clean_charts, clean_stats, listening_features
+from quarry.plans.music import chart_features, chart_runs, clean_charts, clean_stats, listening_features
 
 
 def test_chart_features(spark):
@@ -25,28 +25,52 @@ def test_chart_features(spark):
     assert [r.decade for r in out] == [2020, 1990, 2010, 2000]
 
 
-def test_clean_charts_drops_incomplete_and_header_rows(spark):
-    # Made-up raw chart rows, including a header line read back as data and repeats.
+RAW = (
+    "chart_name string, chart_date string, rank long, title string, artist string, "
+    "weeks_on_chart long, peak_position long, last_week_rank long, is_new boolean"
+)
+
+
+def raw_charts(spark, rows):
+    full = [(*row, None, None, None, None) if len(row) == 5 else row for row in rows]
+    return spark.createDataFrame(full, RAW).withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))
+
+
+def test_clean_charts_keeps_complete_rows_once(spark):
+    # Made-up rows, one for each reason to drop a row and one for each change to a row.
     rows = [
-        ("hot", "2020-01-04", 1, " Copper Lanterns\t", "Mirelle Vance", 10, 1, 1, None),
-        ("hot", "2020-01-04", 1, " Copper Lanterns\t", "Mirelle Vance", 10, 1, 1, None),
-        ("hot", "2020-01-04", 2, "Salt Harbour", "Odo Brandt feat. Nils 7 Ferro", 5, 1, 2, False),
-        ("hot", "chart_date", None, "title", "artist", None, None, None, None),
-        ("hot", "2020-01-04", None, "X", "Y", 1, 1, 0, True),
-        ("hot", "not a date", 3, "X", "Y", 1, 1, 0, True),
+        ("club", "2021-05-01", 4, "\u3000Tide Tables", "Lumen ft. Tove", 7, 2, 3, True),
+        ("club", "2021-05-01", 4, "\u3000Tide Tables", "Lumen ft. Tove", 7, 2, 3, True),
+        ("club", "2021-05-01", 5, "Tide Tables", "Ama"),
+        ("club", "2021-05-32", 6, "No such day", "Ama"),
+        ("club", "2021-05-01", None, "No rank", "Ama"),
+        ("club", "2021-05-01", 7, None, "Ama"),
+        ("club", "2021-05-01", 8, "No artist", None),
+        ("chart_name", "chart_date", None, "title", "artist"),
     ]
-    schema = (
-        "chart_name string, chart_date string, rank long, title string, artist string, "
-        "weeks_on_chart long, peak_position long, last_week_rank long, is_new boolean"
-    )
-    df = spark.createDataFrame(rows, schema).withColumn("fetched_at", F.current_timestamp())
-    out = clean_charts(df).orderBy("rank").collect()
-    assert [(r.title, r.artist_main, r.artist_feat, r.is_new) for r in out] == [
-        ("Copper Lanterns", "Mirelle Vance", None, False),
-        ("Salt Harbour", "Odo Brandt", "Nils 7 Ferro", False),
+    out = clean_charts(raw_charts(spark, rows)).orderBy("rank").collect()
+    assert [(r["rank"], r.title, r.artist_main, r.artist_feat, r.is_new) for r in out] == [
+        (4, "Tide Tables", "Lumen", "Tove", True),
+        (5, "Tide Tables", "Ama", None, False),
     ]
 
 
+def test_chart_runs_ignore_weeks_that_the_chart_lacks(spark):
+    # The club chart has no third week; "B" is absent in a week that exists, so it re-enters.
+    weeks = {"A": [1, 2, 4, 5], "B": [1, 4, 5], "C": [5]}
+    rows = [("club", f"2021-05-0{w}", rank, track, "Ama") for track, held in weeks.items() for rank, w in enumerate(held, 3)]
+    rows += [("club", "2021-05-01", 1, "A", "Ama"), ("pop", "2021-05-03", 9, "A", "Ama")]
+    out = chart_runs(clean_charts(raw_charts(spark, rows))).collect()
+    found = {(r.chart_name, r.title, r.run): (r.first_date.day, r.last_date.day, r.weeks, r.best_rank) for r in out}
+    assert found == {
+        ("club", "A", 1): (1, 5, 4, 1),
+        ("club", "B", 1): (1, 1, 1, 3),
+        ("club", "B", 2): (4, 5, 2, 4),
+        ("club", "C", 1): (5, 5, 1, 3),
+        ("pop", "A", 1): (3, 3, 1, 9),
+    }
+
+
 def test_listening_features(spark):
     # Made-up listening counts.
     rows = [

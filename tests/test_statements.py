@@ -50,6 +50,7 @@ PAIRS = [
     (music.distinct_tracks_job, music.DISTINCT_TRACKS_SQL),
     (music.top_tags_job, music.TOP_TAGS_SQL),
     (music.chart_week_coverage_job, music.CHART_WEEK_COVERAGE_SQL),
+    (music.chart_runs_job, music.CHART_RUNS_SQL),
 ]
 
 
