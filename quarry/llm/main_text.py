@@ -2,7 +2,8 @@
 
 Each page is read as a tree of elements. Elements whose tag, role or class names a menu, header,
 footer, side bar, notice, advert, form, script or reader comments are left out with all they hold;
-if the page marks its article, only that is read. What remains can still hold furniture that no
+if the page marks its article, only that is read. Names that only describe the layout (``no-sidebar``,
+``ad-free``) say nothing, and a name never removes what holds the article or all text of the page. What remains can still hold furniture that no
 name gives away, so the pages of one host are merged into a style tree: for every branch (the path
 of tags and classes down to a container element) the entropy of its contents and of its inner
 layout over the host's different pages is its importance. A branch that looks and reads nearly the
@@ -39,11 +40,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 FURNITURE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "menu", "object"}
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|"
-    r"respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"respond|search|share|sharing|sidebar|skip|social(?=$|[_-](?:bar|buttons?|icons?|links?|media|shar\w+))|"
+    r"sponsor\w*|subscribe|toolbar|widget)(?=$|[_-])",
     re.I,
 )
+# Names that tell whether the page has furniture, and are no furniture themselves.
+LAYOUT_NAMES = re.compile(r"^(?:no|not|has|have|with|without|is|hide|show)[_-]|[_-](?:free|off|hidden|enabled|disabled)$", re.I)
 ARTICLE = 2
 MAIN_TAGS = {"main": 1, "article": ARTICLE}
 CONTAINERS = {"div", "section", "ul", "ol", "table", "dl", "figure", "center", "fieldset", "header", "details"}
@@ -52,34 +56,53 @@ CLOSES_ITSELF = {"p", "li", "option", "tr", "td", "th", "dt", "dd"}
 BRANCHES = "site string, page long, branch long, look long, words long"
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the classes, ids and roles of an element names furniture."""
+    return any(FURNITURE_NAMES.search(n) and not LAYOUT_NAMES.search(n) for n in names.split())
+
+
 class Page:
     """Texts of one page by branch, in page order."""
 
     def __init__(self, source: str):
         self.parts: list[tuple[str, tuple[int, ...], int]] = []  # text, branches above it, main or article
         self.looks: dict[int, list[str]] = {}  # tags directly inside each container
-        self._read(source)
-
-    def _read(self, source: str) -> None:
-        open_tags: list[tuple[str, tuple[int, ...], bool, int, int]] = []
-        branches, furniture, main, path = (), False, 0, 0
+        found = self._read(source)
+        # Elements named as furniture go, but for those around the longest marked article.
+        sizes: dict[int, int] = {}
+        for text, _, _, _, article in found:
+            sizes[article] = sizes.get(article, 0) + (len(text) if article >= 0 else 0)
+        longest = max(sizes, key=sizes.__getitem__, default=-1)
+        kept = set(self.around.get(longest, ()))
+        if not any(kept.issuperset(named) and not text.isspace() for text, _, _, named, _ in found):
+            kept = {name for _, _, _, named, _ in found for name in named}
+        self.parts = [(text, above, main) for text, above, main, named, _ in found if kept.issuperset(named)]
+        self.looks = {b: tags for b, tags in self.looks.items() if kept.issuperset(self.named[b])}
+
+    def _read(self, source: str) -> list[tuple[str, tuple[int, ...], int, tuple[int, ...], int]]:
+        """All texts outside furniture tags, with the elements named as furniture and the marked article above."""
+        found = []
+        self.named: dict[int, tuple[int, ...]] = {}  # furniture names above each container
+        self.around: dict[int, tuple[int, ...]] = {}  # and above each marked article
+        open_tags: list[tuple] = []
+        branches, furniture, main, path, named, article = (), False, 0, 0, (), -1
         at = 0
         while True:
             tag = TAG.search(source, at)
             text = source[at : tag.start() if tag else len(source)]
             if text and not furniture:
-                self.parts.append((html.unescape(text), branches, main))
+                found.append((html.unescape(text), branches, main, named, article))
             if not tag:
-                return
+                return found
             at, name = tag.end(), (tag[2] or "").lower()
             if not name:
                 continue
             if name not in INLINE and not furniture:
-                self.parts.append((" ", branches, main))
+                found.append((" ", branches, main, named, article))
             if tag[1]:
                 for depth in range(len(open_tags) - 1, -1, -1):
                     if open_tags[depth][0] == name:
-                        _, branches, furniture, main, path = open_tags[depth]
+                        _, branches, furniture, main, path, named, article = open_tags[depth]
                         del open_tags[depth:]
                         break
                 continue
@@ -90,19 +113,24 @@ class Page:
             if name in VOID or tag[3].endswith("/"):
                 continue
             if name in CLOSES_ITSELF and open_tags and open_tags[-1][0] == name:
-                _, branches, furniture, main, path = open_tags.pop()
+                _, branches, furniture, main, path, named, article = open_tags.pop()
             if branches:
                 self.looks[branches[-1]].append(name)
-            open_tags.append((name, branches, furniture, main, path))
+            open_tags.append((name, branches, furniture, main, path, named, article))
             names = " ".join(next(filter(None, m), "") for m in NAMES.findall(tag[3])) if tag[3] else ""
             is_main = MAIN_TAGS.get(name, int(names == "main"))
             page_header = name == "header" and not main
-            furniture |= name in FURNITURE_TAGS or page_header or bool(names and not is_main and FURNITURE_NAMES.search(names))
+            furniture |= name in FURNITURE_TAGS or page_header
+            if names and not is_main and names_furniture(names):
+                named = (*named, at)
+            if is_main and not main:
+                article, self.around[at] = at, named
             main = max(main, is_main)
             path = xxhash.xxh64_intdigest(f"{path} {name} {names}") >> 1
             if name in CONTAINERS and not furniture:
                 branches = (*branches, path)
                 self.looks.setdefault(path, [])
+                self.named.setdefault(path, named)
 
     def text(self, unimportant: frozenset[int] = frozenset()) -> str:
         """Main text without unimportant branches outside articles; white space is one space."""

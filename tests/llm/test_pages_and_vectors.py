@@ -1,6 +1,7 @@
 """Page, URL and vector operators over small rows made up for the tests."""
 
 import numpy as np
+import pytest
 
 from quarry.llm import embedding_duplicates, main_text, url_filter
 from quarry.llm.components import components
@@ -85,3 +86,18 @@ def test_pairs_at_the_threshold_are_found_by_default(spark):
     table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
     linked = embedding_duplicates.link_vectors(table).where("n_links > 0").count()
     assert linked >= 0.995 * len(vectors)
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        '<body class="single no-sidebar"><article><p>The story.</p></article></body>',
+        '<div class="content ad-free"><p>The story.</p></div>',
+        '<div class="has-sidebar"><main><p>The story.</p></main><div class="sidebar">Links</div></div>',
+        '<article><section class="social-policy"><p>The story.</p></section><div class="social-share">Share</div></article>',
+        '<div class="widget"><article><p>The story.</p></article></div><div class="related"><article>More</article></div>',
+        '<div id="page-banner">Buy</div><p>The story.</p><div class="comments"><p>A much longer opinion of a reader.</p></div>',
+    ],
+)
+def test_names_of_the_layout_do_not_empty_pages(source):
+    assert main_text.Page(source).text() == "The story."
