@@ -1,7 +1,8 @@
 """Warehouse tables: contracts, contract checks, serial keys and table lifecycle.
 
 A contract is the ordered column list of a table with Spark SQL types, which columns are
-required (NOT NULL) and which form its unique key. Rows are checked against the contract
+required (NOT NULL) and which form its unique key; it may also limit text lengths and give
+defaults for columns that a delivery lacks. Rows are checked against the contract
 before loading; rows that would overflow a type or leave a required column empty are
 quarantined with the rules they failed instead of being silently truncated.
 """
@@ -26,6 +27,8 @@ class Contract:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     serial: str | None = None
+    lengths: tuple[tuple[str, int], ...] = ()  # most characters (code points) of a text column
+    defaults: tuple[tuple[str, object], ...] = ()  # for absent columns; a delivered NULL stays NULL
 
     @property
     def names(self) -> list[str]:
@@ -154,9 +157,18 @@ def contract_rules(contract: Contract, skip: Sequence[str] = ()) -> list[tuple[s
         cond = _fits(c, t)
         if cond is not None:
             rules.append((f"{c}_overflow", cond))
+    for c, most in contract.lengths:
+        if c not in skip:
+            rules.append((f"{c}_too_long", F.length(c) > most))
     return rules
 
 
+def with_defaults(df: DataFrame, contract: Contract) -> DataFrame:
+    """Add the contract's columns that ``df`` lacks, with their defaults or else NULL."""
+    given, absent = dict(contract.defaults), [(c, t) for c, t in contract.columns if c not in df.columns]
+    return df.withColumns({c: F.lit(given.get(c)).cast(t) for c, t in absent}) if absent else df
+
+
 def split_by_contract(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
     """(accepted rows cast to the contract, quarantined rows with their failed rules)."""
     present = [c for c in contract.names if c in df.columns]

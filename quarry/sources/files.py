@@ -78,6 +78,7 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, columns: Sequence[str
         .option("rowTag", row_tag)
         .option("excludeAttribute", "true")
         .option("inferSchema", "false")
+        .option("mode", "FAILFAST")
     )
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
@@ -216,6 +217,61 @@ def scan_zone(spark: SparkSession, folder: str, row_tag: str = "row") -> dict[st
     }
 
 
+def read_json_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON given as one object of columns, each mapping row numbers to values, as rows of text.
+
+    Such a file is a single JSON value, so one task parses it; its cells are then spread out.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    parsed = F.from_json("value", "map<string,map<string,string>>", {"mode": "FAILFAST"})
+    columns = whole.select(F.explode(parsed).alias("column", "cells"))
+    names = [r["column"] for r in columns.select("column").distinct().orderBy("column").collect()]
+    cells = columns.select("column", F.explode("cells").alias("row", "value"))
+    return cells.groupBy("row").agg(*[F.max(F.when(F.col("column") == n, F.col("value"))).alias(n) for n in names]).drop("row")
+
+
+def _json_form(spark: SparkSession, path: str) -> str:
+    """``records`` for one array, ``columns`` for one object of objects, else ``lines``."""
+    first = spark.read.text(path).where(F.trim("value") != "").select(F.trim("value")).first()
+    if first is None or first[0].startswith("["):
+        return "records"
+    values = spark.sql("SELECT map_values(from_json(:line, 'map<string,string>')) AS v", {"line": first[0]}).first().v
+    return "columns" if values is None or all(v is not None and v.startswith("{") for v in values) else "lines"
+
+
+def _read_landed(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
+    """A landed file as a table of its own columns; one that cannot be read raises."""
+    if path.endswith(".csv"):
+        return read_csv_as_text(spark, path)
+    if path.endswith(".xml"):
+        table = read_xml(spark, path, row_tag)
+        if not table.columns:
+            raise ValueError(f"{path} has no element {row_tag}")
+        return table.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in table.columns])  # an empty tag is NULL
+    form = _json_form(spark, path)
+    if form == "columns":
+        return read_json_columns(spark, path)
+    return spark.read.option("multiLine", form == "records").option("mode", "FAILFAST").json(path)
+
+
+def stage_landing_zone(spark: SparkSession, folder: str, staged: str, row_tag: str = "row") -> DataFrame:
+    """Stage every CSV, JSON and XML file of a landing folder as a Parquet table of its own.
+
+    Tables are written below ``staged`` under the files' names. Returns a row per file and column:
+    ``file_name``, ``column_name``, ``rows`` of the file and ``filled`` cells, those that are not
+    NULL; empty text is filled. Other files are left alone.
+    """
+    names = [r.file_name for r in list_files(spark, folder, "*").select("file_name").distinct().collect()]
+    report = spark.createDataFrame([], "file_name string, column_name string, rows long, filled long")
+    for name in sorted(n for n in names if n.endswith((".csv", ".json", ".xml"))):
+        _read_landed(spark, f"{folder.rstrip('/')}/{name}", row_tag).write.parquet(f"{staged}/{name}")
+        table = spark.read.parquet(f"{staged}/{name}")
+        cells = [F.struct(F.lit(c).alias("column_name"), F.count(F.col(f"`{c}`")).alias("filled")) for c in table.columns]
+        counted = table.agg(F.count("*").alias("rows"), F.array(*cells).alias("cells"))
+        report = report.union(counted.select(F.lit(name), "rows", F.inline("cells")).select(F.lit(name), "column_name", "rows", "filled"))
+    return report
+
+
 def write_json_layout(df: DataFrame, path: str, layout: str = "records") -> None:
     """Write JSON in one of the layouts: ``records`` (an object per row with every column),
     ``values`` (an array of values per row), ``index`` (an object keyed by a row number, one
