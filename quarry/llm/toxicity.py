@@ -88,8 +88,14 @@ def ftrl(
     return Model(used.astype(np.int32), w[used], float(w[-1]))
 
 
+UNKNOWN = -35.0  # log odds of a text when there is nothing to learn from
+
+
 def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit the model on rows of ``text`` and ``label``; the rows are a bounded sample."""
+    """Fit the model on rows of ``text`` and ``label``; the rows are a bounded sample.
+
+    Without labelled rows nothing is known to be toxic, and every text scores about 0.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -97,6 +103,8 @@ def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
             flat, ends = batch["features"].flatten().to_numpy(), np.cumsum([0, *map(len, batch["features"])])
             rows += [flat[a:b] for a, b in zip(ends, ends[1:])]
             labels += batch["label"].to_pylist()
+        if not rows:
+            return
         model = ftrl(rows, np.array(labels, float))
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.buckets]), pa.array([model.weights]), pa.array([model.intercept])],
@@ -108,6 +116,8 @@ def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     # One task sees the sample in a fixed order; max_rows bounds what it holds.
     ordered = sample.withColumn("turn", F.xxhash64("features")).limit(max_rows).repartition(1).sortWithinPartitions("turn")
     fitted = ordered.mapInArrow(fit, "buckets array<int>, weights array<double>, intercept double").first()
+    if fitted is None:
+        return Model(np.zeros(0, np.int32), np.zeros(0), UNKNOWN)
     return Model(np.array(fitted.buckets, np.int32), np.array(fitted.weights), fitted.intercept)
 
 

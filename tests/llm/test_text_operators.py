@@ -203,3 +203,10 @@ def test_kth_largest(spark, k):
     values = [float(v) for v in np.random.default_rng(3).normal(size=8999)] + [50.0]
     draws = spark.createDataFrame([(v,) for v in values], "draw double")
     assert quality.kth_largest(draws, k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_without_labels_no_text_is_toxic(spark, tmp_path):
+    spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    scored = jobs.toxicity_scores_job(spark, str(tmp_path)).collect()
+    assert len(scored) == 2 and all(r.score < 0.01 and r.predicted == 0 for r in scored)
