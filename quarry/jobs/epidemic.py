@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day
-from quarry.jobs.sqltext import current_reports_sql
+from quarry.jobs.sqltext import current_reports_sql, day_sql, trim_sql
+from quarry.operators.codes import attach_country_code
+from quarry.operators.ranks import exact_quantiles
 from quarry.operators.timeseries import (
     current_reports,
     epidemic_features,
@@ -260,3 +262,49 @@ SELECT uid, date, country, iso_code, province, confirmed, deaths, recovered, act
   population, last_update
 FROM ({_CUR})
 """
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def case_report_latency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which countries report late: days between a report's day and its first publication.
+
+    Each place and day counts once, by its earliest publication, so restatements change nothing.
+    A country with very many places is no bottleneck: its median comes from sorted ranges.
+    """
+    reports = attach_country_code(read_table(spark, folder, "case_reports"), read_table(spark, folder, "place_aliases"))
+    days = (
+        reports.select("uid", parse_day("report_date").alias("date"), "country_code", "last_update")
+        .where("uid is not null and date is not null")
+        .groupBy("uid", "date")
+        .agg(F.min("country_code").alias("iso_code"), F.min("last_update").alias("first"))
+        .where("iso_code is not null")
+        .select("iso_code", (F.unix_micros("first") - F.unix_date("date").cast("long") * _DAY_MICROS).alias("delay"))
+    )
+    totals = days.groupBy("iso_code").agg(
+        F.count(F.lit(1)).alias("place_days"),
+        (F.avg("delay") / _DAY_MICROS).alias("mean_delay_days"),
+        (F.max("delay") / _DAY_MICROS).alias("max_delay_days"),
+    )
+    medians = exact_quantiles(days, ["iso_code"], "delay", [0.5])
+    medians = medians.select("iso_code", (F.col("quantiles")[0] / _DAY_MICROS).alias("median_delay_days"))
+    return totals.join(medians, "iso_code", "left").select(
+        "iso_code", "place_days", "mean_delay_days", "median_delay_days", "max_delay_days"
+    )
+
+
+CASE_REPORT_LATENCY_SQL = f"""
+WITH days AS (
+  SELECT uid, {day_sql('report_date')} AS date, min(last_update) AS first,
+    min(coalesce(nullif({trim_sql('r.iso_code')}, ''), a.iso_code)) AS iso_code
+  FROM case_reports r LEFT JOIN place_aliases a ON a.alias = {trim_sql('r.country')}
+  WHERE uid IS NOT NULL AND {day_sql('report_date')} IS NOT NULL
+  GROUP BY ALL),
+delays AS (
+  SELECT iso_code, (epoch_us(first) - epoch_us(date::TIMESTAMP)) / 86400000000.0 AS d
+  FROM days WHERE iso_code IS NOT NULL)
+SELECT iso_code, count(*) AS place_days, avg(d) AS mean_delay_days, median(d) AS median_delay_days,
+  max(d) AS max_delay_days
+FROM delays GROUP BY iso_code
+"""

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.dates import parse_day
 from quarry.functions.text import strip_ws
+from quarry.operators.ranks import column_quantiles
 from quarry.operators.timeseries import forward_fill, interpolate_linear
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -61,8 +62,10 @@ def fill_numeric(df: DataFrame, columns: Sequence[str], strategy: str = "mean")
         return df.dropna(subset=list(columns))
     if strategy not in ("mean", "median"):
         raise ValueError(f"unknown numeric fill strategy: {strategy}")
-    agg = F.avg if strategy == "mean" else F.median
-    stats = df.agg(*[agg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    if strategy == "mean":
+        stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    else:
+        stats = {c: q and q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
     return df.withColumns(
         {
             c: F.coalesce(F.col(c).cast("double"), F.lit(stats[c]).cast("double"))
@@ -125,19 +128,17 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.5) -> DataFrame:
 def tukey_fences(
     df: DataFrame, columns: Sequence[str], k: float = 1.5, exact: bool = True, accuracy: int = 10000
 ) -> dict[str, tuple[float, float] | None]:
-    """Tukey fences per column from its quartiles, all columns in one aggregate.
+    """Tukey fences per column from its quartiles, all columns in one pass.
 
-    Exact quartiles interpolate linearly between order statistics and keep every distinct value
-    of a column in one buffer; ``exact=False`` uses Spark's quantile sketch (rank error at most
-    1/accuracy of the rows), whose memory does not grow with the data.
+    Exact quartiles interpolate linearly between order statistics, which sorts the distinct values
+    over all tasks; ``exact=False`` uses Spark's quantile sketch instead (rank error at most
+    1/accuracy of the rows), which needs no shuffle of values.
     """
-    def quartiles(c: str) -> Column:
-        x = F.col(c).cast("double")
-        if exact:
-            return F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-        return F.percentile_approx(x, [0.25, 0.75], accuracy)
-
-    row = df.agg(*[quartiles(c).alias(c) for c in columns]).first()
+    if exact:
+        row = column_quantiles(df, columns, [0.25, 0.75])
+    else:
+        sketches = [F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(c) for c in columns]
+        row = df.agg(*sketches).first()
     fences: dict[str, tuple[float, float] | None] = {}
     for c in columns:
         q = row[c]

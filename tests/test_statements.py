@@ -15,6 +15,7 @@ PAIRS = [
     (epidemic.outcome_rates_job, epidemic.OUTCOME_RATES_SQL),
     (epidemic.epidemic_features_job, epidemic.EPIDEMIC_FEATURES_SQL),
     (epidemic.daily_new_cases_job, epidemic.DAILY_NEW_CASES_SQL),
+    (epidemic.case_report_latency_job, epidemic.CASE_REPORT_LATENCY_SQL),
     (epidemic.country_daily_totals_job, epidemic.COUNTRY_DAILY_TOTALS_SQL),
     (epidemic.interpolate_case_gaps_job, epidemic.INTERPOLATE_CASE_GAPS_SQL),
     (epidemic.forward_fill_report_dates_job, epidemic.FORWARD_FILL_REPORT_DATES_SQL),
