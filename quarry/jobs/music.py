@@ -27,7 +27,8 @@ from quarry.plans.music import (
     listening_features,
     with_credit_split,
 )
-from quarry.session import read_table, with_file_order
+from quarry.session import new_run_dir, read_table, with_file_order
+from quarry.sources.lookup import lookup_coverage
 
 
 def _charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +40,13 @@ def _stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_chart_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned chart rows: repeats once, dates parsed, credits split, incomplete rows dropped."""
-    return clean_charts(_charts(spark, folder))
+    """Cleaned chart rows: repeats once, dates parsed, credits split, incomplete rows dropped.
+
+    They are written once to the shared folder; the result reads the written rows.
+    """
+    path = new_run_dir(spark, "clean-charts")
+    clean_charts(_charts(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def split_featuring_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +187,6 @@ def build_wide_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """The wide chart export: written as CSV with a header (replacing any earlier export in
     the run folder) and read back with its schema."""
     from quarry.plans.charts import listening_by_key, wide_export
-    from quarry.session import new_run_dir
     from quarry.sources.files import read_csv, write_csv
 
     featured = chart_features(clean_charts(_charts(spark, folder)))
@@ -420,3 +425,25 @@ SELECT chart_name, title, artist_main,
   min(chart_date) AS first_date, max(chart_date) AS last_date, count(*) AS weeks, min(rank) AS best_rank
 FROM runs GROUP BY chart_name, title, artist_main, part
 """
+
+
+def lookup_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chart and over all charts (``*``): tracks whose listening statistics were found, not
+    found, or never looked up. A track is a title and credit exactly as charted."""
+    return lookup_coverage(
+        _charts(spark, folder), ["title", "artist"], "chart_name", _stats(spark, folder), "lastfm_found"
+    )
+
+
+LOOKUP_COVERAGE_SQL = """
+WITH known AS (SELECT title, artist, bool_or(lastfm_found) AS hit FROM track_stats GROUP BY ALL),
+tracks AS (
+  SELECT DISTINCT chart_name, title, artist FROM chart_rows
+  UNION ALL SELECT DISTINCT '*', title, artist FROM chart_rows),
+judged AS (
+  SELECT t.chart_name, k.hit, k.hit IS NULL AS unasked FROM tracks t LEFT JOIN known k
+  ON t.title IS NOT DISTINCT FROM k.title AND t.artist IS NOT DISTINCT FROM k.artist)
+SELECT chart_name, count(*) AS tracks, count(*) FILTER (WHERE hit) AS found,
+  count(*) FILTER (WHERE NOT hit) AS not_found, count(*) FILTER (WHERE unasked) AS not_looked_up
+FROM judged GROUP BY chart_name
+"""

@@ -20,6 +20,7 @@ def epidemic_etl_job(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "places"),
         read_table(spark, folder, "place_aliases"),
         read_table(spark, folder, "case_reports"),
+        read_table(spark, folder, "series_wide"),
         read_table(spark, folder, "vaccination_reports"),
         read_table(spark, folder, "testing_reports"),
         wh,

@@ -178,9 +178,16 @@ UNION ALL SELECT 'population_range', 'population',
 
 
 def validate_case_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Report of rule violations in the raw case reports, one row per rule and column."""
-    _, report = validate_case_reports(read_table(spark, folder, "case_reports"))
-    return report
+    """Report of rule violations in the raw case reports, one row per rule and column.
+
+    The corrected rows are written beside the report, as ``corrected`` and ``report`` in one new
+    folder under the shared folder.
+    """
+    run = new_run_dir(spark, "validated-cases")
+    corrected, report = validate_case_reports(read_table(spark, folder, "case_reports"))
+    corrected.write.parquet(f"{run}/corrected")
+    report.write.parquet(f"{run}/report")
+    return spark.read.parquet(f"{run}/report")
 
 
 def check_unique_keys_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from quarry.operators.codes import attach_country_code
 from quarry.operators.reshape import merge_metrics, unpivot_dates
 from quarry.operators.warehouse import CONTRACTS, LOAD_ORDER, Warehouse, assign_serial
 from quarry.plans.epidemic import (
+    PLACES_SCHEMA,
     build_cases,
     build_countries,
     build_testing,
@@ -37,7 +38,8 @@ def run_warehouse(run: str, spark: SparkSession) -> Warehouse:
 
 
 def _countries(spark: SparkSession, folder: str):
-    return build_countries(read_table(spark, folder, "places"), read_table(spark, folder, "place_aliases"))
+    places = spark.read.schema(PLACES_SCHEMA).parquet(f"{folder.rstrip('/')}/places.parquet")
+    return build_countries(places, read_table(spark, folder, "place_aliases"))
 
 
 def load_countries_job(spark: SparkSession, folder: str) -> DataFrame:

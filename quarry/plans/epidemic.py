@@ -22,6 +22,12 @@ from quarry.operators.timeseries import RESTATEMENT_ORDER, TIE_BREAKS, doubling_
 from quarry.operators.warehouse import CONTRACTS, project, split_by_contract, unique_ids
 from quarry.session import with_file_order
 
+# The raw country file.
+PLACES_SCHEMA = """
+country_name string, iso_code string, continent string, population long, gdp_per_capita double,
+electricity_access_percent double, rural_population_percent double
+"""
+
 
 @dataclass
 class Load:
@@ -200,9 +206,14 @@ def cascade(
 ) -> DataFrame:
     """Carry country changes to fact rows: rows of deleted codes go, re-keyed codes take
     their new code. ``deleted`` has ``country_code``; ``rekeyed`` has ``old_code`` and
-    ``new_code``."""
+    ``new_code``.
+
+    All changes apply at once to the codes as they were: with ``A`` to ``B`` and ``B`` to ``C``, or
+    ``A`` and ``B`` swapped, each row moves one step. Rows that take over a deleted code stay. A
+    code with several new codes takes the smallest, so no row is doubled.
+    """
     kept = facts.join(deleted.select(F.col("country_code").alias(key)).distinct(), key, "left_anti")
-    mapping = rekeyed.select(F.col("old_code").alias(key), "new_code")
+    mapping = rekeyed.groupBy(F.col("old_code").alias(key)).agg(F.min("new_code").alias("new_code"))
     return kept.join(mapping, key, "left").withColumn(
         key, F.coalesce(F.col("new_code"), F.col(key))
     ).drop("new_code")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.linkage import catalog_keys, match_tiers
-from quarry.operators.quality import validate_case_reports
+from quarry.operators.quality import correct_counts, validate_case_reports
 from quarry.operators.timeseries import epidemic_features
 from quarry.operators.warehouse import CONTRACTS, Warehouse
+from quarry.plans.case_cleaning import clean_reports
 from quarry.plans.charts import (
     build_artists,
     build_chart_entries,
@@ -47,15 +48,18 @@ def run_epidemic(
     places: DataFrame,
     aliases: DataFrame,
     cases: DataFrame,
+    series: DataFrame,
     vaccinations: DataFrame,
     testing: DataFrame,
     warehouse: Warehouse,
     features_path: str,
 ) -> DataFrame:
-    """Validate and correct the case reports, write their per-place features, load countries
-    and the three national fact tables (parents first, facts without a parent held back), and
-    report rows per stage and table, including orphans."""
-    corrected, report = validate_case_reports(cases)
+    """Clean the case reports, completed by the wide ``series``, correct them and write their
+    per-place features; load countries and the three national fact tables (parents first, facts
+    without a parent held back). Reports rows per stage and table: the violations found in the
+    reports as delivered, rows cleaned and loaded, and orphans."""
+    _, report = validate_case_reports(cases)
+    corrected = cut_lineage(correct_counts(clean_reports(cases, series)))
     violations = report.agg(F.sum("violations")).first()[0]
     epidemic_features(corrected).write.mode("overwrite").parquet(features_path)
     loaded = build_countries(places, aliases)
@@ -73,7 +77,7 @@ def run_epidemic(
     for name, df in facts.items():
         stored[name] = warehouse.replace(CONTRACTS[name], with_parent(df, countries))
     orphans = orphan_rows(facts, countries).groupBy("table_name").agg(F.sum("orphan_rows")).collect()
-    rows = [("validate", "case_reports", int(violations or 0))]
+    rows = [("validate", "case_reports", int(violations or 0)), ("clean", "case_reports", corrected.count())]
     rows += [("load", name, df.count()) for name, df in stored.items()]
     rows += [("orphans", r[0], int(r[1])) for r in orphans]
     return _report(spark, rows)

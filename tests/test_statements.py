@@ -52,6 +52,7 @@ PAIRS = [
     (music.top_tags_job, music.TOP_TAGS_SQL),
     (music.chart_week_coverage_job, music.CHART_WEEK_COVERAGE_SQL),
     (music.chart_runs_job, music.CHART_RUNS_SQL),
+    (music.lookup_coverage_job, music.LOOKUP_COVERAGE_SQL),
 ]
 
 
