@@ -85,7 +85,9 @@ def compare_sets(
     """Links of each member and a member of smaller or equal id that it is connected to.
 
     Members are compared within their group; if a group has two sides, only across them. The
-    inverted index lists the members of each n-gram, so members that share none never meet.
+    inverted index lists the members of each n-gram, so members that share none never meet. A member
+    that shares too few of its n-grams with all others together has no link and is passed over: texts
+    with a common footer or notice cost no comparisons.
     """
     order = np.argsort(ids, kind="stable")
     ids, weights, group, side = ids[order], weights[order], group[order], side[order]
@@ -107,7 +109,7 @@ def compare_sets(
     both_sides = np.isin(group, list(two_sided)) if two_sided else both_sides
     for i in range(len(ids)):
         own = posting_of[ends[i] : ends[i + 1]][useful[ends[i] : ends[i + 1]]]
-        if not len(own):
+        if len(own) < max(1, similarity * sizes[i] - 1e-9):
             continue
         lengths = count[own]
         at = np.repeat(start[own] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
