@@ -14,6 +14,7 @@ from quarry.operators.quality import (
     bad_date,
     check_contract,
     count_rules,
+    count_surplus,
     date_columns,
     domain_rules,
     profile_delta,
@@ -133,19 +134,14 @@ UNION ALL SELECT 'missing_value', 'report_date',
 def check_uniqueness_job(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows per place and parsed day, and exact repeats."""
     df = read_table(spark, folder, "case_reports").withColumn("_day", parse_day("report_date"))
-    present = F.col("uid").isNotNull() & F.col("_day").isNotNull()
-    raw_cols = [c for c in df.columns if c != "_day"]
-    one = df.agg(
-        (F.count_if(present) - F.count_distinct(F.when(present, F.struct("uid", "_day")))).alias("dk"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*raw_cols))).alias("ex"),
-    )
+    one = count_surplus(df, ["uid", "_day"])
     return one.select(
         F.explode(
             F.array(
                 F.struct(F.lit("duplicate_key").alias("rule"), F.lit("uid,date").alias("column_name"),
-                         F.col("dk").cast("bigint").alias("violations")),
+                         F.col("repeated_keys").cast("bigint").alias("violations")),
                 F.struct(F.lit("exact_repeat").alias("rule"), F.lit("*").alias("column_name"),
-                         F.col("ex").cast("bigint").alias("violations")),
+                         F.col("repeated_rows").cast("bigint").alias("violations")),
             )
         ).alias("r")
     ).select("r.*")

@@ -10,7 +10,7 @@ from quarry.operators.cleaning import (
     keep_first,
     null_zscore,
 )
-from quarry.operators.quality import correct_counts
+from quarry.operators.quality import correct_counts, count_surplus
 
 
 def test_drop_sparse_keeps_exactly_half(spark):
@@ -115,3 +115,20 @@ def test_approximate_clip_stays_within_admissible_fences(spark):
             low = min(max(x, lo_min), hi_min)
             high = min(max(x, lo_max), hi_max)
             assert low - 1e-9 <= y <= high + 1e-9, (col, x, y, low, high)
+
+
+def test_cleaned_table_reads_filled_gaps_that_were_saved_once(spark):
+    rows = [(1, 1, 2.0, "a"), (1, 2, None, None), (1, 3, 4.0, "b"), (1, 3, 4.0, "b")]
+    df = spark.createDataFrame(rows, "place int, day int, cases double, note string")
+    out = clean_table(df, partition_by=["place"], order_by=["day"])
+    assert sorted((r.day, r.cases, r.note) for r in out.collect()) == [(1, 2.0, "a"), (2, 3.0, "Unknown"), (3, 4.0, "b")]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
+
+
+def test_repeats_are_counted_without_copying_rows(spark):
+    rows = [(1, "a", 5), (1, "a", 5), (1, "a", 6), (1, None, 5), (1, None, 5), (None, None, None), (None, None, None), (2, "a", 5)]
+    out = count_surplus(spark.createDataFrame(rows, "place int, day string, cases int"), ["place", "day"])
+    assert tuple(out.first()) == (2, 3)
+    assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(count_surplus(spark.createDataFrame([], "place int, day string"), ["place", "day"]).first()) == (0, 0)
