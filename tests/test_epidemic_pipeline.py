@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs.pipelines import epidemic_etl_job
 from quarry.plans.case_cleaning import clean_reports
+from quarry.plans.epidemic import build_testing
 
 REPORT = """uid long, country string, iso_code string, province string, admin2 string, report_date string,
 confirmed long, deaths long, recovered long, active long, population long, last_update timestamp"""
@@ -37,6 +38,16 @@ def test_histories_are_completed_and_filled(spark):
     ]
 
 
+def test_national_totals_are_summed_once_for_loads_and_held_back_rows(spark):
+    columns = "country string, iso_code string, date string, total_tests long, new_tests long, tests_per_case double, positive_rate double"
+    rows = [("Norland", "NOR", "2020-03-01", 10, 1, 2.0, 0.5), ("Norland", "NOR", "2020-03-01", 20, 2, 4.0, 0.5)]
+    aliases = spark.createDataFrame([("Norland", "NOR")], "alias string, iso_code string")
+    countries = spark.createDataFrame([("NOR", 1000)], "country_code string, population long")
+    load = build_testing(spark.createDataFrame(rows, columns), aliases, countries)
+    assert [r.total_tests for r in load.rows.collect()] == [30]
+    assert "Aggregate" not in load.rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_epidemic_job_reports_every_stage(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = {(r.stage, r.table_name): r.rows for r in epidemic_etl_job(spark, folder).collect()}
