@@ -2,15 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from quarry.session import BROADCAST_ROWS, save_beside
 
-# A result of at most so many rows may be sent to all tasks; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def save_beside(df: DataFrame, path: str, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Write ``df`` and read it back, to be broadcast in joins only if it has ``rows`` rows at most."""
-    df.write.parquet(path)
-    saved = df.sparkSession.read.parquet(path)
-    return F.broadcast(saved) if saved.count() <= rows else saved
+__all__ = ["BROADCAST_ROWS", "save_beside"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.linkage import catalog_keys, match_tiers
+from quarry.operators.linkage import match_tiers, saved_catalog_keys
 from quarry.operators.quality import correct_counts, validate_case_reports
 from quarry.operators.timeseries import epidemic_features
 from quarry.operators.warehouse import CONTRACTS, Warehouse
@@ -100,7 +100,7 @@ def run_music(
     charts = cut_lineage(clean_charts(chart_rows))
     featured = chart_features(charts)
     stats_ordered = cut_lineage(listening_features(clean_stats_ordered(with_file_order(track_stats))))
-    matches = match_tiers(charts, catalog_keys(catalog), threshold=threshold)
+    matches = match_tiers(charts, saved_catalog_keys(catalog), threshold=threshold, rows=catalog)
     export = wide_export(featured, listening_by_key(stats_ordered), matches)
     write_csv(export, export_path)
     tracks = build_tracks(join_track_audio(stats_ordered, matches))
