@@ -3,7 +3,8 @@
 Two byte symbols that never stand side by side inside any vocabulary token can never be merged
 across, so a word is certainly cut between them. Each fragment is encoded on its own and the ids
 are concatenated. Words recur, so every task keeps a bounded table of encoded pieces and merges
-the fragments of all unseen ones together in arrays.
+the fragments of all unseen ones together in arrays. The table ends with its task, since the
+Python process that ran it lives on for other steps.
 
 The vocabulary is read once on the driver (its size does not depend on the corpus) and sent to
 the tasks with the function. NULL and empty texts have no ids; their decoded text is empty.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +29,7 @@ REMEMBERED_BYTES = 48 << 20
 # Rough size of a remembered piece besides its characters and ids.
 ENTRY_BYTES = 150
 # Characters of text whose unseen pieces are encoded together.
-TOGETHER_CHARS = 1 << 21
+TOGETHER_CHARS = 1 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -140,11 +142,15 @@ class Encoder:
             self.known[piece] = packed = b"".join([ids[w] for w in words])
             self.size += len(piece) + len(packed) + ENTRY_BYTES
 
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
+        self.known.clear()
+        self.size = 0
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of whole texts; marker tokens in a text keep their own ids."""
         if self.size > REMEMBERED_BYTES:
-            self.known.clear()
-            self.size = 0
+            self.forget()
         parts = [
             self.special_split.split(t) if any(s in t for s in self.special) else [t] for t in texts
         ]
@@ -196,9 +202,23 @@ def _texts(ids: pa.ListArray, spec: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " ").cast(pa.string())
 
 
+def _with_encoder(convert: Callable[[pa.Array], pa.Array], spec: str):
+    """``convert`` over all batches of a task; the memory it took is given back at the end."""
+
+    def converted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for column in columns:
+                yield convert(column)
+        finally:
+            _encoder(spec).forget()
+            pa.default_memory_pool().release_unused()
+
+    return converted
+
+
 def encode(text: Column, spec: str) -> Column:
     """Token ids of ``text`` as ``array<int>``; NULL and empty texts give an empty array."""
-    return F.arrow_udf(lambda column: _ids(column, spec), "array<int>")(text)
+    return F.arrow_udf(_with_encoder(lambda column: _ids(column, spec), spec), "array<int>")(text)
 
 
 def decode(ids: Column, spec: str) -> Column:
@@ -213,4 +233,4 @@ def round_trip(text: Column, spec: str) -> Column:
         ids = _ids(column, spec)
         return pa.StructArray.from_arrays([ids, _texts(ids, spec)], ["ids", "decoded"])
 
-    return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(text)
+    return F.arrow_udf(_with_encoder(both, spec), "struct<ids:array<int>,decoded:string>")(text)

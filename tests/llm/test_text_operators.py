@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,14 @@ def test_encoding_equals_the_tokenizer_and_decodes(spark, docs):
         assert back == tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def test_encoded_pieces_are_forgotten_when_a_task_ends(spark):
+    spec = bpe.read_vocabulary(jobs.tokenizer_file())
+    rows = spark.range(0, 800, numPartitions=8).withColumn("text", F.concat(F.lit("word"), "id"))
+    assert rows.select(F.sum(F.size(bpe.encode(F.col("text"), spec)))).first()[0] > 800
+    held = F.arrow_udf(lambda ids: pa.array([len(bpe._encoder(spec).known)] * len(ids)), "long")
+    assert rows.select(F.max(held("id"))).first()[0] == 0
+
+
 def test_personal_data_known_by_form(spark):
     # All addresses and numbers are made up for the test.
     rows = [
