@@ -35,7 +35,7 @@ from quarry.plans.music import (
     clean_stats_ordered,
     listening_features,
 )
-from quarry.session import cut_lineage, with_file_order
+from quarry.session import cut_lineage, save_once, with_file_order
 from quarry.sources.files import read_csv, write_csv
 
 
@@ -97,9 +97,10 @@ def run_music(
 
     ``track_stats`` and ``catalog`` must be direct file scans (file order is read from them).
     """
-    charts = cut_lineage(clean_charts(chart_rows))
+    charts = save_once(clean_charts(chart_rows), "clean-charts")
     featured = chart_features(charts)
-    stats_ordered = cut_lineage(listening_features(clean_stats_ordered(with_file_order(track_stats))))
+    stats_ordered = listening_features(clean_stats_ordered(with_file_order(track_stats)))
+    stats_ordered = save_once(stats_ordered, "clean-stats")
     matches = match_tiers(charts, saved_catalog_keys(catalog), threshold=threshold, rows=catalog)
     export = wide_export(featured, listening_by_key(stats_ordered), matches)
     write_csv(export, export_path)
