@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import quotient_filter as qf
-from quarry.llm.saved import save_beside
+from quarry.llm.saved import BROADCAST_ROWS, save_beside
 from quarry.operators.warehouse import assign_serial
 from quarry.session import new_run_dir
 
@@ -86,8 +87,36 @@ def read_chunks(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(chunks, CHUNKS)
 
 
+def _replace(codes: pa.Scalar, table: np.ndarray) -> pa.RecordBatch:
+    """The texts of a chunk with ``table[place]`` for each place in its word list."""
+    out = table[np.frombuffer(codes.as_buffer(), np.uint16 if len(table) <= 1 << 16 else np.uint32)]
+    return pa.RecordBatch.from_pydict({"ids": pa.array([out.tobytes()], pa.binary())})
+
+
 def with_word_ids(chunks: DataFrame, words: DataFrame) -> DataFrame:
-    """``ids`` of each chunk's words in order, packed in 32 bits; 0 for breaks and other words."""
+    """``ids`` of each chunk's words in order, packed in 32 bits; 0 for breaks and other words.
+
+    Up to ``BROADCAST_ROWS`` ``words`` are sent to all tasks, which look up whole word lists; only
+    more than that are joined by a shuffle, with a row for each word of a chunk.
+    """
+    if words.count() > BROADCAST_ROWS:
+        return join_word_ids(chunks, words)
+    sent = words.select("lang", "word", "id").toArrow().group_by("lang", use_threads=False).aggregate([("word", "list"), ("id", "list")])
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {lang.as_py(): (own.values, ids.values) for lang, own, ids in zip(*(sent[c] for c in ("lang", "word_list", "id_list")))}
+        for batch in batches:
+            for lang, listed, codes in zip(*batch.columns):
+                if lang.as_py() in known:
+                    own, ids = known[lang.as_py()]
+                    table = ids.take(pc.index_in(listed.values, own)).fill_null(0)
+                    yield _replace(codes, table.to_numpy().astype(np.uint32))
+
+    return chunks.select("lang", "words", "codes").mapInArrow(replace, "ids binary")
+
+
+def join_word_ids(chunks: DataFrame, words: DataFrame) -> DataFrame:
+    """``with_word_ids`` for any number of ``words``."""
     known = chunks.select("chunk", "lang", F.posexplode("words").alias("place", "word")).where("place > 0").join(words, ["lang", "word"])
     known = known.groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
     found = chunks.select("chunk", "codes", F.size("words").alias("size")).join(known, "chunk")
@@ -98,8 +127,7 @@ def with_word_ids(chunks: DataFrame, words: DataFrame) -> DataFrame:
                 _, codes, size, places, ids = (batch.column(k)[row] for k in range(5))
                 table = np.zeros(size.as_py(), np.uint32)
                 table[places.values.to_numpy()] = ids.values.to_numpy()
-                out = table[np.frombuffer(codes.as_buffer(), np.uint16 if len(table) <= 1 << 16 else np.uint32)]
-                yield pa.RecordBatch.from_pydict({"ids": pa.array([out.tobytes()], pa.binary())})
+                yield _replace(codes, table)
 
     return found.mapInArrow(replace, "ids binary")
 

@@ -60,6 +60,25 @@ def test_phrases_match_plain_counting(spark, monkeypatch, least, top, bitmap_bit
     assert collocations.mine_collocations(docs.limit(0), least).count() == 0
 
 
+def test_many_frequent_words_are_joined_with_the_same_phrases(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BROADCAST_ROWS", 0)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert found_phrases(collocations.mine_collocations(docs, 8)) == expected_phrases(rows, 8, 2000)
+
+
+def test_words_get_their_ids_without_a_row_for_each_word(spark, capsys):
+    texts = [("en", "New york, new x"), ("fr", "new york"), ("de", "york"), (None, "x new")]
+    chunks = collocations.read_chunks(spark.createDataFrame(texts, "lang string, text string").coalesce(1))
+    words = spark.createDataFrame([("en", "new", 1), ("en", "york", 2), ("fr", "york", 3), ("und", "x", 4)], "lang string, word string, id int")
+    coded = collocations.with_word_ids(chunks, words)
+    assert sorted(np.frombuffer(r.ids, np.uint32).tolist() for r in coded.collect()) == [[0, 3], [1, 2, 0, 1, 0], [4, 0]]
+    coded.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan
+    assert not any(step in plan for step in ("Join", "Generate", "Exchange"))
+
+
 @pytest.mark.parametrize("length,bits", [(2, 1), (2, 17), (3, 21), (4, 16), (5, 17), (5, 31), (2, 32)])
 def test_filters_count_without_loss_and_merge(length, bits):
     shape, rng = qf.Shape(length, bits), np.random.default_rng(1)
